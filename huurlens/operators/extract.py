@@ -8,13 +8,22 @@ need (usable, HTML, the sources at hand) *before* calling :func:`parse_pages`.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from huurlens.operators import html
 from huurlens.operators.html import read_page
 
+# The pass runs in Python workers.  Its code (this module and the stdlib-only HTML
+# reader) travels with the task, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(html)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CARD_TYPE = T.StructType(
     [
         T.StructField("pos", T.IntegerType()),

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -53,21 +54,37 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return configured
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later plans start from files.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    Iterative jobs (page walks, graph reachability) call this each round so that
-    plans stay short and a lost executor only recomputes one round.  Without a
-    configured checkpoint folder the frame is persisted instead.
+    Later plans start from these files: a lost executor recomputes nothing before
+    this point, iterative jobs keep short plans, and readers still get column
+    pruning and filter pushdown (which RDD checkpoints lose).  Without a configured
+    checkpoint folder the frame is persisted instead.
     """
     spark = df.sparkSession
-    if ensure_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
+    base = ensure_checkpoint_dir(spark)
+    if base:
+        path = os.path.join(base, "huurlens-tables", f"{name}-{uuid.uuid4().hex[:12]}")
+        df.write.mode("error").parquet(path)
+        return spark.read.parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan gave fewer partitions than cores.
+
+    Large inputs already arrive in many splits and are left untouched (no shuffle);
+    small inputs (one file, one split) would otherwise run a Python pass in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for a job's written tables inside the shared checkpoint folder.
 
