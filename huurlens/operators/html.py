@@ -283,12 +283,31 @@ def to_markdown(node: Node) -> str:
     return "\n\n".join(b for b in blocks if b)
 
 
+class _Index:
+    """Elements of one page in document order, with the first element of each class."""
+
+    def __init__(self, root: Node):
+        self.elements = list(root.elements())
+        self.first_class: dict[str, Node] = {}
+        for el in self.elements:
+            for c in el.classes:
+                self.first_class.setdefault(c, el)
+
+    def first(self, cls: str) -> Node | None:
+        return self.first_class.get(cls)
+
+    def first_text(self, cls: str) -> str | None:
+        el = self.first_class.get(cls)
+        return el.text() if el is not None else None
+
+
 def read_page(body: str | None, layout: str | None) -> dict:
     """Every raw field the jobs use from one page, read in a single parse."""
     root = parse_html(body or "")
+    idx = _Index(root)
     out: dict = {}
 
-    results = root.find(_has_class("results"))
+    results = idx.first("results")
     out["is_index"] = results is not None
     cards = []
     if results is not None:
@@ -313,29 +332,24 @@ def read_page(body: str | None, layout: str | None) -> dict:
         out["badges"] = []
     out["cards"] = cards
 
-    anchors = [el for el in root.elements() if el.tag == "a" and "href" in el.attrs]
+    anchors = [el for el in idx.elements if el.tag == "a" and "href" in el.attrs]
     out["next_hrefs"] = [a.attrs["href"] for a in anchors if "next" in a.classes]
     out["volgende_hrefs"] = [a.attrs["href"] for a in anchors if a.text().strip() == "Volgende"]
-    pagination = root.find(_has_class("pagination"))
+    pagination = idx.first("pagination")
     out["pagination_hrefs"] = (
         [a.attrs["href"] for a in pagination.elements() if a.tag == "a" and "href" in a.attrs]
         if pagination is not None
         else []
     )
 
-    h1 = root.find(lambda e: e.tag == "h1" and "title" in e.classes)
-    block = root.find(_has_class("kenmerken"))
+    h1 = next((e for e in idx.elements if e.tag == "h1" and "title" in e.classes), None)
+    block = idx.first("kenmerken")
     out["is_detail"] = h1 is not None or block is not None
     out["title"] = h1.text() if h1 is not None else None
-
-    def first_text(cls: str):
-        el = root.find(_has_class(cls))
-        return el.text() if el is not None else None
-
-    out["address"] = first_text("address")
-    out["price_text"] = first_text("price")
-    out["status_text"] = first_text("status")
-    meta = {el.attrs.get("itemprop"): el.attrs.get("content") for el in root.elements() if el.tag == "meta"}
+    out["address"] = idx.first_text("address")
+    out["price_text"] = idx.first_text("price")
+    out["status_text"] = idx.first_text("status")
+    meta = {el.attrs.get("itemprop"): el.attrs.get("content") for el in idx.elements if el.tag == "meta"}
     out["lat_text"] = meta.get("latitude")
     out["lon_text"] = meta.get("longitude")
 
@@ -345,13 +359,13 @@ def read_page(body: str | None, layout: str | None) -> dict:
         [{"class_name": c, "value": v} for c, v in class_pairs(block, layout)] if block is not None else []
     )
 
-    gallery = root.find(_has_class("gallery"))
+    gallery = idx.first("gallery")
     out["has_gallery"] = gallery is not None
     out["gallery"] = (
         [{"kind": k, "value": v} for k, v in gallery_items(gallery)] if gallery is not None else []
     )
 
-    desc = root.find(_has_class("description"))
+    desc = idx.first("description")
     out["has_description"] = desc is not None
     if desc is not None:
         out["paragraphs"] = [p.text() for p in desc.elements() if p.tag == "p"]

@@ -67,7 +67,7 @@ def write_site_output(out: SiteOutput, path: str, mode: str = "overwrite") -> No
 def run_site_profile(
     spark: SparkSession,
     base: str,
-    source: str,
+    source: str = "zonnewijk",
     steps: Sequence[Step] = (),
     output: str | None = None,
 ) -> DataFrame:
@@ -146,3 +146,66 @@ def latest_site_snapshot(spark: SparkSession, base: str) -> DataFrame:
         chosen.where(F.col("pooled")).select("source", "crawl_id"), ["source", "crawl_id"], "left_semi"
     )
     return plain.unionByName(pooled)
+
+
+# One entry point per site profile.
+
+
+def site_zonnewijk(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of zonnewijk: one index page per crawl; cards kept unless their badge is a rented status."""
+    return site_listings(spark, base, "zonnewijk")
+
+
+def site_grachtzicht(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of grachtzicht: next-link walk; stops at the first all-rented index page; card badges."""
+    return site_listings(spark, base, "grachtzicht")
+
+
+def site_meerwonen(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of meerwonen: feed records for rent and available, completed from their detail pages."""
+    return site_listings(spark, base, "meerwonen")
+
+
+def site_duinrand(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of duinrand: next-link walk until an empty page; kept when the detail page is available."""
+    return site_listings(spark, base, "duinrand")
+
+
+def site_polderhuis(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of polderhuis: first two feed pages, records not rented, flattened."""
+    return site_listings(spark, base, "polderhuis")
+
+
+def site_waddenhuur(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of waddenhuur: available monthly-rent feed records completed from detail pages."""
+    return site_listings(spark, base, "waddenhuur")
+
+
+def site_kanaalhof(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of kanaalhof: next-link walk; kept when the detail page is available; price required."""
+    return site_listings(spark, base, "kanaalhof")
+
+
+def site_vestingrelo(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of vestingrelo: first 100 POST feed records that are available, with built URLs."""
+    return site_listings(spark, base, "vestingrelo")
+
+
+def site_heidehuis(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of heidehuis: next-link walk; cards marked AVAILABLE; table-row labels."""
+    return site_listings(spark, base, "heidehuis")
+
+
+def site_linderhof(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of linderhof: first pagination link walk with cycle guard; card badges; list-item labels."""
+    return site_listings(spark, base, "linderhof")
+
+
+def site_bosrandwonen(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of bosrandwonen: walk by 'Volgende' links; detail price cell not '- verhuurd -'."""
+    return site_listings(spark, base, "bosrandwonen")
+
+
+def site_torenvast(spark: SparkSession, base: str) -> DataFrame:
+    """Listings of torenvast: pages 1..total_pages from the start page script; all-rented stop; detail status."""
+    return site_listings(spark, base, "torenvast")

@@ -30,7 +30,7 @@ from huurlens.operators.feeds import (
     truthy,
 )
 from huurlens.operators.pages import html_pages, remap_crawls
-from huurlens.plans.sites import SiteOutput, label_value
+from huurlens.plans.sites import SiteOutput, label_value, with_clean_pairs
 from huurlens.schema import project_listing
 from huurlens.sources.responses import is_json, read_profiles, scan_responses, usable
 
@@ -115,7 +115,7 @@ def waddenhuur_job(spark: SparkSession, base: str, crawl_map: DataFrame | None =
         & F.coalesce(leaf_str(_rec(), "$.rent_condition") == "per maand", F.lit(False))
     )
     first = first_record_per_url(kept, leaf_str(_rec(), "$.url"))
-    joined = first.join(_details(spark, base, source, crawl_map), ["crawl_id", "rec_url"], "inner")
+    joined = with_clean_pairs(first.join(_details(spark, base, source, crawl_map), ["crawl_id", "rec_url"], "inner"))
     title = ustrip(leaf_str(_rec(), "$.short_title"))
     street = split_street(title)
     address = split_address_line(ustrip(F.col("address")))
@@ -172,8 +172,14 @@ def html_to_plain(c: Column) -> Column:
 def polderhuis_job(spark: SparkSession, base: str, crawl_map: DataFrame | None = None, source="polderhuis") -> SiteOutput:
     """First two feed pages (200 records at most), records not rented, flattened."""
     resp = _feed_rows(spark, base, source, crawl_map)
-    detail_base = _detail_base(spark, base, source)
     records = feed_window(feed_records(resp, latest=True), offset=0, size=100, max_pages=2)
+    out = polderhuis_records(records, _detail_base(spark, base, source))
+    return SiteOutput(out.listings, out.rejects.unionByName(unparseable_feeds(resp)))
+
+
+def polderhuis_records(records: DataFrame, detail_base: str, keep=()) -> SiteOutput:
+    """Record rules of the paged feed: not rented by ``tmp_label``, flattened; unparseable
+    coordinates reject the record."""
     kept = records.where(~is_rented(leaf_str(_rec(), "$.data.tmp_label")))
     d = "$.data."
     year_text = leaf_str(_rec(), d + "construction.buildyear")
@@ -225,19 +231,26 @@ def polderhuis_job(spark: SparkSession, base: str, crawl_map: DataFrame | None =
                 F.array().cast("array<string>"),
             ),
         },
+        extra=keep,
     )
     rejects = typed.where(F.size("reasons") > 0).select(
         "source", "crawl_id", record_id(_rec()).alias("url"), "reasons"
-    ).unionByName(unparseable_feeds(resp))
+    )
     return SiteOutput(listings, rejects)
 
 
 def vestingrelo_job(spark: SparkSession, base: str, crawl_map: DataFrame | None = None, source="vestingrelo") -> SiteOutput:
     """The first 100 records of the POST feed in array order that are ``Beschikbaar``."""
     resp = _feed_rows(spark, base, source, crawl_map)
-    detail_base = _detail_base(spark, base, source)
-    records = feed_records(resp, latest=True).where(F.col("pos") < 100)
-    kept = records.where(F.coalesce(leaf_str(_rec(), "$.front_status") == "Beschikbaar", F.lit(False)))
+    records = feed_records(resp, latest=True)
+    out = vestingrelo_records(records, _detail_base(spark, base, source))
+    return SiteOutput(out.listings, out.rejects.unionByName(unparseable_feeds(resp)))
+
+
+def vestingrelo_records(records: DataFrame, detail_base: str, keep=()) -> SiteOutput:
+    """Record rules of the POST feed: the first 100 records of a response, ``Beschikbaar``
+    only, URLs built from city, street and id; unparseable service costs reject."""
+    kept = records.where(F.col("pos") < 100).where(F.coalesce(leaf_str(_rec(), "$.front_status") == "Beschikbaar", F.lit(False)))
     typed = kept.withColumn(
         "reasons",
         F.array_compact(F.array(F.when(_bad_decimal("$.forsale_service_costs"), F.lit("unparseable service costs")))),
@@ -267,9 +280,10 @@ def vestingrelo_job(spark: SparkSession, base: str, crawl_map: DataFrame | None
                 F.array().cast("array<string>"),
             ),
         },
+        extra=keep,
     )
     rejects = typed.where(F.size("reasons") > 0).select("source", "crawl_id", hid.alias("url"), "reasons")
-    return SiteOutput(listings, rejects.unionByName(unparseable_feeds(resp)))
+    return SiteOutput(listings, rejects)
 
 
 FEED_JOBS = {

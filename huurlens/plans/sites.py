@@ -76,16 +76,28 @@ def site_config(spark: SparkSession, base: str, sources) -> DataFrame:
     return F.broadcast(prof.join(F.broadcast(_rules(spark)), "source", "left"))
 
 
+def with_clean_pairs(df: DataFrame) -> DataFrame:
+    """Add ``cpairs``: labels stripped of white space and a trailing colon, values collapsed.
+
+    Computed once per page so the label lookups below are plain comparisons.
+    """
+    return df.withColumn(
+        "cpairs",
+        F.transform(
+            F.col("pairs"),
+            lambda p: F.struct(clean_label(p["label"]).alias("label"), collapse_ws(p["value"]).alias("value")),
+        ),
+    )
+
+
 def label_value(label: str) -> Column:
-    """The first value whose label (stripped, colon removed) equals ``label``, white space
-    collapsed; null when the page has no such label."""
-    hit = F.filter(F.col("pairs"), lambda p: clean_label(p["label"]) == F.lit(label))
-    return collapse_ws(F.get(hit, 0)["value"])
+    """The first value (white space collapsed) whose label equals ``label``; null when the
+    page has no such label.  Needs the ``cpairs`` column of :func:`with_clean_pairs`."""
+    return F.get(F.filter(F.col("cpairs"), lambda p: p["label"] == F.lit(label)), 0)["value"]
 
 
 def label_value_col(label: Column) -> Column:
-    hit = F.filter(F.col("pairs"), lambda p: clean_label(p["label"]) == label)
-    return collapse_ws(F.get(hit, 0)["value"])
+    return F.get(F.filter(F.col("cpairs"), lambda p: p["label"] == label), 0)["value"]
 
 
 def embedded_state(body: Column, variable: str = "LISTING_STATE") -> Column:
@@ -195,7 +207,8 @@ def followed_links(pages: DataFrame, walked: DataFrame, profiles: DataFrame) ->
 
 def detail_fields(df: DataFrame) -> DataFrame:
     """Typed fields of detail pages from their raw extracted values (all sites' rules)."""
-    description = description_text(F.col("paragraphs"))
+    df = with_clean_pairs(df).withColumn("f_description", description_text(F.col("paragraphs")))
+    description = F.col("f_description")
     title = ustrip(F.col("title"))
     street = split_street(title)
     comma = split_address_comma(ustrip(F.col("address")))
@@ -231,7 +244,6 @@ def detail_fields(df: DataFrame) -> DataFrame:
         parse_costs(label_value("Servicekosten")).cast("decimal(10,2)").alias("f_servicecosts"),
         ustrip(F.col("lat_text")).try_cast("double").alias("f_lat"),
         ustrip(F.col("lon_text")).try_cast("double").alias("f_lon"),
-        description.alias("f_description"),
         gallery_urls(F.col("gallery"), F.col("url")).alias("f_photos"),
     )
 
@@ -244,29 +256,27 @@ def _site_field(name: str, fields_by_source: dict[str, tuple[str, ...]]) -> Colu
     return F.when(F.col("source").isin(holders), value)
 
 
-def html_site_job(
-    spark: SparkSession, base: str, sources=HTML_SITES, crawl_map: DataFrame | None = None
-) -> SiteOutput:
-    """Listings and rejects of the HTML sites in ``sources``, as one plan."""
-    sources = [s for s in sources if s in HTML_SITES]
-    profiles = site_config(spark, base, sources)
-    pages = cut_lineage(html_pages(spark, base, sources, crawl_map, profiles=profiles))
-    walked = walked_pages(spark, base, pages, profiles, crawl_map)
-    links = followed_links(pages, walked, profiles)
+DETAIL_COLUMNS = [
+    "crawl_id", "url", "response_id", "final_url", "fetched_at", "title", "address", "price_text", "status_text",
+    "lat_text", "lon_text", "pairs", "gallery", "paragraphs",
+]
+CONFIG_COLUMNS = ["source", "status_at", "price_style", "city_rule", "price_rejects", "propertytype_label"]
 
-    detail = pages.select(
-        "crawl_id", "url", "response_id", "final_url", "title", "address", "price_text", "status_text",
-        "lat_text", "lon_text", "pairs", "gallery", "paragraphs",
-    )
-    prof = F.broadcast(profiles.select("source", "status_at", "price_style", "city_rule", "price_rejects",
-                                       "propertytype_label"))
-    joined = links.join(detail, ["crawl_id", "url"], "inner").join(prof, "source")
+
+def detail_listings(detail: DataFrame, sources, keep: tuple[str, ...] = ()) -> SiteOutput:
+    """The record rules of HTML sites: from parsed detail pages (with their site's config
+    columns) to listings and rejects.  Used by the batch jobs and the stream alike.
+
+    Pages whose status (``detail``) or price cell (``price_cell``) says rented drop;
+    a missing title, or an unparseable price where the site rejects it, sends the
+    page to rejects.  ``keep`` names extra columns carried onto the listings.
+    """
     available = (
         F.when(F.col("status_at") == "detail", normalize_status(F.col("status_text")) == "available")
         .when(F.col("status_at") == "price_cell", F.coalesce(ustrip(F.col("price_text")) != "- verhuurd -", F.lit(True)))
         .otherwise(F.lit(True))
     )
-    typed = detail_fields(joined.where(available))
+    typed = detail_fields(detail.where(available))
     reasons = F.array_compact(
         F.array(
             F.when(F.col("f_title").isNull() | (F.col("f_title") == ""), F.lit("missing title")),
@@ -290,6 +300,22 @@ def html_site_job(
     for name in LISTING_COLUMNS:
         if name not in mapping and name not in ("source", "crawl_id", "status", "countryid"):
             mapping[name] = _site_field(name, fields_by_source)
-    listings = project_listing(typed.where(F.size("reasons") == 0), mapping)
+    listings = project_listing(typed.where(F.size("reasons") == 0), mapping, extra=keep)
     rejects = typed.where(F.size("reasons") > 0).select("source", "crawl_id", "url", "reasons")
     return SiteOutput(listings, rejects)
+
+
+def html_site_job(
+    spark: SparkSession, base: str, sources=HTML_SITES, crawl_map: DataFrame | None = None
+) -> SiteOutput:
+    """Listings and rejects of the HTML sites in ``sources``, as one plan."""
+    sources = [s for s in sources if s in HTML_SITES]
+    profiles = site_config(spark, base, sources)
+    pages = cut_lineage(html_pages(spark, base, sources, crawl_map, profiles=profiles))
+    walked = walked_pages(spark, base, pages, profiles, crawl_map)
+    links = followed_links(pages, walked, profiles)
+    detail = pages.select(*DETAIL_COLUMNS)
+    joined = links.join(detail, ["crawl_id", "url"], "inner").join(
+        F.broadcast(profiles.select(*CONFIG_COLUMNS)), "source"
+    )
+    return detail_listings(joined, sources)

@@ -151,11 +151,12 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def project_listing(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
+def project_listing(df: DataFrame, mapping: dict[str, Column], extra=()) -> DataFrame:
     """Select the listing schema from ``df``: mapped expressions, constants, typed nulls.
 
     Unknown target fields fail here, when the plan is built, not at run time.
-    ``countryid`` is 1 and ``status`` is ``available`` unless mapped.
+    ``countryid`` is 1 and ``status`` is ``available`` unless mapped.  ``extra`` names
+    input columns carried after the listing fields.
     """
     unknown = set(mapping) - set(LISTING_COLUMNS)
     if unknown:
@@ -167,7 +168,7 @@ def project_listing(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
         if expr is None:
             expr = F.col(name) if name in ("source", "crawl_id") else F.lit(None)
         cols.append(expr.cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(e) for e in extra])
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
