@@ -40,19 +40,24 @@ def feed_records(responses: DataFrame, latest: bool = False) -> DataFrame:
         feeds = latest_per_url(feeds)
     else:
         feeds = feeds.dropDuplicates(["response_id"])
-    doc = F.try_parse_json(F.col("body"))
+    keys = ["response_id", "source", "crawl_id", "url", "fetched_at"]
+    # Parse each body once; the record array and the page total are read from that one
+    # Variant before the explode, so no exploded row carries or re-parses the body.
+    docs = feeds.select(*keys, F.try_parse_json(F.col("body")).alias("doc"))
     arr = F.coalesce(
-        F.try_variant_get(doc, "$.objects", "array<variant>"),
-        F.try_variant_get(doc, "$.values", "array<variant>"),
-        F.try_variant_get(doc, "$", "array<variant>"),
+        F.try_variant_get(F.col("doc"), "$.objects", "array<variant>"),
+        F.try_variant_get(F.col("doc"), "$.values", "array<variant>"),
+        F.try_variant_get(F.col("doc"), "$", "array<variant>"),
     )
-    total = F.try_variant_get(doc, "$.page.totalItems", "int")
-    return feeds.select(
-        "response_id", "source", "crawl_id", "url", "fetched_at",
+    arrays = docs.select(
+        *keys, arr.alias("arr"), F.try_variant_get(F.col("doc"), "$.page.totalItems", "int").alias("total_items")
+    )
+    return arrays.select(
+        *keys,
         feed_page_no(F.col("url")).alias("page_no"),
-        total.alias("total_items"),
-        F.size(arr).alias("n_records"),
-        F.posexplode(arr).alias("pos", "rec"),
+        "total_items",
+        F.size("arr").alias("n_records"),
+        F.posexplode("arr").alias("pos", "rec"),
     )
 
 

@@ -23,6 +23,8 @@ CLOSES_P = frozenset(
     "header hr main nav ol p pre section table ul".split()
 )
 RAW_TEXT_TAGS = frozenset(["script", "style"])
+# Elements that stop the search for an open <p> ("button scope" in the HTML rules).
+P_SCOPE_STOP = frozenset("applet button caption html marquee object table td template th".split())
 
 
 class Node:
@@ -91,10 +93,19 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#root", {})
         self.stack = [self.root]
 
+    def _open_p(self) -> int:
+        for i in range(len(self.stack) - 1, 0, -1):
+            tag = self.stack[i].tag
+            if tag == "p":
+                return i
+            if tag in P_SCOPE_STOP:
+                return -1
+        return -1
+
     def handle_starttag(self, tag, attrs):
         top = self.stack[-1]
-        if top.tag == "p" and tag in CLOSES_P:
-            self._close_to(len(self.stack) - 1)
+        if tag in CLOSES_P and (i := self._open_p()) > 0:
+            self._close_to(i)
         elif tag == "li" and top.tag == "li":
             self._close_to(len(self.stack) - 1)
         elif tag in ("td", "th") and top.tag in ("td", "th"):

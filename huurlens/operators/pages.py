@@ -11,6 +11,9 @@ from huurlens.operators.extract import KEY_COLUMNS, parse_pages
 from huurlens.session import spread
 from huurlens.sources.responses import is_json, latest_per_url, read_profiles, scan_responses, usable
 
+# Detail pages live under /woning/<slug> or /aanbod/<slug>.
+DETAIL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/(woning|aanbod)/[^/?#]+"
+
 # Lookup tables (site profiles, crawl pools) are broadcast only when they hold at most
 # this many rows; a larger table is joined with a shuffle instead.
 BROADCAST_ROW_LIMIT = 100_000
@@ -45,17 +48,25 @@ def html_pages(
     latest: bool = True,
     responses: DataFrame | None = None,
     profiles: DataFrame | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Usable HTML responses of ``sources``, parsed once, latest capture per crawl and URL.
 
     Filters (source, status, content type, body present) sit below the extraction pass
     so they reach the Parquet scan; the body is dropped by the pass, so the shuffle
-    that picks the latest capture carries only extracted fields.
+    that picks the latest capture carries only extracted fields.  ``only='index'``
+    keeps bodies that mention ``results`` and ``only='detail'`` URLs under a listing
+    path, so pages a job cannot use are never parsed.
     """
     resp = responses if responses is not None else scan_responses(spark, base)
     if sources is not None:
         resp = resp.where(F.col("source").isin(list(sources)))
-    resp = usable(resp).where(~is_json()).select(*KEY_COLUMNS, "body")
+    resp = usable(resp).where(~is_json())
+    if only == "index":
+        resp = resp.where(F.instr(F.col("body"), "results") > 0)
+    elif only == "detail":
+        resp = resp.where(F.col("url").rlike(DETAIL_PATH))
+    resp = resp.select(*KEY_COLUMNS, "body")
     resp = remap_crawls(resp, crawl_map)
     layouts = profiles if profiles is not None else small(read_profiles(spark, base).select("source", "layout"))
     layouts = F.broadcast(layouts.select("source", "layout"))

@@ -238,7 +238,7 @@ def link_reachability(spark: SparkSession, base: str, max_rounds: int | None = N
     already reached; rounds are checkpointed.  Depth is unbounded (``max_rounds`` only
     for experiments).
     """
-    pages = cut_lineage(page_ops.html_pages(spark, base, latest=False), "pages")
+    pages = cut_lineage(page_ops.html_pages(spark, base, latest=False, only="index"), "pages")
     profiles = page_ops.small(read_profiles(spark, base).select("source", "allowed_domains"))
     links = page_ops.filter_domains(page_ops.page_links(pages), profiles)
     nodes = usable(scan_responses(spark, base)).select("crawl_id", "url").distinct()

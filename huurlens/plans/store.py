@@ -74,13 +74,13 @@ def embedded_page_count(spark: SparkSession, base: str, source: str = "torenvast
     )
 
 
-def _pages_once(spark: SparkSession, base: str, sources=None) -> DataFrame:
-    """Every usable HTML page parsed once, each response_id once."""
-    return page_ops.html_pages(spark, base, sources, latest=False)
+def _pages_once(spark: SparkSession, base: str, sources=None, only: str | None = None) -> DataFrame:
+    """Usable HTML pages parsed once, each response_id once (``only``: see ``html_pages``)."""
+    return page_ops.html_pages(spark, base, sources, latest=False, only=only)
 
 
 def index_cards(spark: SparkSession, base: str) -> DataFrame:
-    cards = page_ops.index_cards(_pages_once(spark, base))
+    cards = page_ops.index_cards(_pages_once(spark, base, only="index"))
     return cards.select(
         "response_id", "source", "crawl_id", "page_url", "pos", "link", "title", "status_raw",
         "available_mark", "has_verhuurd",
@@ -88,7 +88,7 @@ def index_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
-    return page_ops.page_links(_pages_once(spark, base))
+    return page_ops.page_links(_pages_once(spark, base, only="index"))
 
 
 def filter_domains(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +97,7 @@ def filter_domains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _distinct_requests(spark: SparkSession, base: str) -> DataFrame:
-    pages = _pages_once(spark, base)
+    pages = _pages_once(spark, base, only="index")
     profiles = page_ops.small(read_profiles(spark, base).select("source", "allowed_domains"))
     links = page_ops.filter_domains(page_ops.page_links(pages), profiles).where(F.col("kind") == "detail")
     return page_ops.distinct_requests(links, pages)
@@ -218,3 +218,60 @@ def address_split(spark: SparkSession, base: str) -> DataFrame:
     addresses = pages.where(F.col("address").isNotNull()).select(ustrip(F.col("address")).alias("address")).distinct()
     parts = split_address_line(F.col("address"))
     return addresses.select("address", parts["zipcode"].alias("zipcode"), parts["city"].alias("city"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs
+# above whose result SQL can state without reading HTML.
+
+FILTER_HTTP_STATUS_SQL = """
+SELECT DISTINCT response_id, source, crawl_id, url, http_status
+FROM responses
+WHERE http_status BETWEEN 200 AND 299 OR http_status IN (404)
+"""
+
+SCAN_RESPONSES_SQL = """
+SELECT response_id, source, crawl_id, url, final_url, http_status, content_type, method, request_body, body,
+       fetched_at,
+       CASE WHEN lower(content_type) LIKE 'application/json%' THEN 'feed' ELSE 'html' END AS page_kind
+FROM (SELECT *, row_number() OVER (PARTITION BY response_id) AS rn FROM responses)
+WHERE rn = 1
+  AND http_status BETWEEN 200 AND 299
+  AND body IS NOT NULL AND length(trim(body, E' \\t\\n\\r')) > 0
+  AND NOT (coalesce(lower(content_type) LIKE 'application/json%', false) AND NOT coalesce(json_valid(body), false))
+"""
+
+REMOVED_LISTING_REDIRECTS_SQL = """
+WITH once AS (
+  SELECT DISTINCT response_id, source, url, final_url, http_status, fetched_at FROM responses
+), norm AS (
+  SELECT *,
+         regexp_replace(regexp_replace(url, '/?\\?lang=[A-Za-z-]+$', ''), '/+$', '') AS u,
+         regexp_replace(regexp_replace(final_url, '/?\\?lang=[A-Za-z-]+$', ''), '/+$', '') AS f
+  FROM once
+  WHERE regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) LIKE '/woning/%'
+    AND http_status BETWEEN 200 AND 299
+)
+SELECT source, final_url, CAST(date_trunc('month', fetched_at) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT url) AS BIGINT) AS n_urls
+FROM norm
+WHERE u <> f
+GROUP BY ALL
+"""
+
+EMBEDDED_PAGE_COUNT_SQL = """
+WITH starts AS (SELECT DISTINCT url FROM start_urls WHERE source = 'torenvast'),
+pages AS (
+  SELECT DISTINCT r.response_id, r.crawl_id, r.body
+  FROM responses r JOIN starts s ON r.url = s.url
+  WHERE r.source = 'torenvast' AND r.http_status BETWEEN 200 AND 299
+    AND r.body IS NOT NULL AND length(trim(r.body, E' \\t\\n\\r')) > 0
+), state AS (
+  SELECT response_id, crawl_id,
+         nullif(regexp_extract(body, 'window\\.LISTING_STATE\\s*=\\s*(\\{.*?\\})\\s*;\\s*</script>', 1), '') AS s
+  FROM pages
+)
+SELECT response_id, crawl_id,
+       TRY_CAST(json_extract_string(s, '$.preload_data.settings.pager.total_pages') AS INTEGER) AS total_pages,
+       TRY_CAST(json_extract_string(s, '$.preload_data.settings.pager.per_page') AS INTEGER) AS per_page
+FROM state
+"""
