@@ -1,9 +1,11 @@
-"""A small HTML tree over the standard library tokenizer, and the per-page field reader.
+"""A small HTML tree and the per-page field reader.
 
 Real pages are not well-formed XML (unclosed ``<p>``, missing ``</html>``, ``"</p>"``
-inside scripts), so Spark's ``xpath`` cannot read them.  ``html.parser`` tokenizes;
-this module adds the few tree rules the pages need (void elements, implied ``</p>``
-and ``</li>``, stray end tags) and reads every raw field of a page in one walk.
+inside scripts), so Spark's ``xpath`` cannot read them.  One regular expression
+splits a page into tags and text (script and style bodies stay raw text, character
+references are decoded as ``html.parser`` does); the tree builder adds the few rules
+the pages need (void elements, implied ``</p>``, ``</li>`` and cell ends, stray end
+tags) and the reader collects every raw field of a page in one pass.
 
 Only raw text comes out of here.  Stripping, number parsing and every business
 rule happen afterwards as Spark column expressions.
@@ -12,7 +14,7 @@ rule happen afterwards as Spark column expressions.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -87,9 +89,8 @@ class Node:
         return needle in self.text()
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#root", {})
         self.stack = [self.root]
 
@@ -133,13 +134,58 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+# Comments, declarations, processing instructions, end tags (group 1) and start tags
+# (group 2 name, group 3 attributes; quoted values may hold ">").
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*>"
+    r"|<\?[^>]*>"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {tag: re.compile(r"</" + tag + r"\s*>", re.I) for tag in RAW_TEXT_TAGS}
+
+
+def _attrs(raw: str) -> list[tuple[str, str]]:
+    out = []
+    for a in _ATTR.finditer(raw):
+        value = next((v for v in a.group(2, 3, 4) if v is not None), "")
+        out.append((a.group(1).lower(), unescape(value) if "&" in value else value))
+    return out
+
+
 def parse_html(body: str) -> Node:
+    """The element tree of ``body``; a truncated tail leaves what was read so far."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(body)
-        builder.close()
-    except Exception:  # a broken tail leaves the tree read so far
-        pass
+    pos, n = 0, len(body)
+    while pos < n:
+        m = _TOKEN.search(body, pos)
+        if m is None:
+            builder.handle_data(unescape(body[pos:]))
+            break
+        if m.start() > pos:
+            text = body[pos:m.start()]
+            builder.handle_data(unescape(text) if "&" in text else text)
+        pos = m.end()
+        name = m.group(2)
+        if name:
+            tag = name.lower()
+            raw = m.group(3)
+            builder.handle_starttag(tag, _attrs(raw) if raw.strip() else [])
+            if tag in _RAW_END:
+                end = _RAW_END[tag].search(body, pos)
+                stop = end.start() if end else n
+                if stop > pos:
+                    builder.handle_data(body[pos:stop])
+                if end:
+                    builder.handle_endtag(tag)
+                pos = end.end() if end else n
+            elif raw.rstrip().endswith("/") and tag not in VOID_TAGS:
+                builder.handle_endtag(tag)
+        elif m.group(1):
+            builder.handle_endtag(m.group(1).lower())
     return builder.root
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from huurlens.functions.text import is_rented
 from huurlens.functions.urls import canonical_url, page_param
+from huurlens.operators.pages import small
 from huurlens.session import cut_lineage
 
 # How the next index page is found on a page.
@@ -58,7 +59,9 @@ def walk_next_links(pages: DataFrame, starts: DataFrame, rule: str | Column = "n
 
     The walk is a recursive CTE: one level per page of depth, each level a join of
     the open walks with the narrow edge table.  The edge table is checkpointed first
-    so no level re-reads or re-parses pages.
+    so no level re-reads or re-parses pages, and when it has at most
+    ``BROADCAST_ROW_LIMIT`` rows it is held as a broadcast local table, so each level
+    is an in-memory hash join instead of a scan and a shuffle.
     """
     spark = pages.sparkSession
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
@@ -67,7 +70,7 @@ def walk_next_links(pages: DataFrame, starts: DataFrame, rule: str | Column = "n
         "source", "crawl_id", "url", "response_id",
         canonical_url(F.col("url"), next_href(rule)).alias("next_url"),
     )
-    edges = cut_lineage(edges)
+    edges = small(cut_lineage(edges, "edges"))
     return spark.sql(_WALK_SQL, starts=starts.select("source", "crawl_id", "url"), edges=edges)
 
 

@@ -25,9 +25,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+# Rows of the response store hold bodies of up to a few hundred KB.  Spark's default
+# batches (4,096 rows per Parquet read batch, 10,000 rows per Arrow batch) would put
+# hundreds of MB in one batch, so the scan lowers both unless the session chose them.
+WIDE_ROW_BATCH = {
+    "spark.sql.parquet.columnarReaderBatchSize": ("4096", "256"),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "256"),
+}
+
+
+def limit_wide_batches(spark: SparkSession) -> None:
+    for key, (default, small) in WIDE_ROW_BATCH.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, small)
+
+
 def scan_responses(spark: SparkSession, base: str) -> DataFrame:
     """The response store with the declared schema.  Filters on ``source``, ``http_status``
     or ``content_type`` written after this reach the Parquet scan."""
+    limit_wide_batches(spark)
     return read_table(spark, base, "responses")
 
 
