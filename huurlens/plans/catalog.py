@@ -11,6 +11,7 @@ from huurlens.plans.feedsites import FEED_JOBS
 from huurlens.plans.profiles import HTML_SITES, TYPED_SITES
 from huurlens.plans.sites import SiteOutput, html_site_job
 from huurlens.schema import LISTING_COLUMNS, LISTING_SCHEMA, REJECT_SCHEMA, conform
+from huurlens.session import cut_lineage
 from huurlens.sources.responses import read_profiles, read_table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -88,27 +89,28 @@ def run_site_profile(
     return listings
 
 
+_POOL_SQL = """
+WITH RECURSIVE pool (crawl_id, pool_id, path) AS (
+  SELECT crawl_id, crawl_id, array(crawl_id) FROM {crawls} WHERE outcome = 'stopped'
+  UNION ALL
+  SELECT c.crawl_id, p.pool_id, concat(p.path, array(c.crawl_id))
+  FROM {crawls} c JOIN pool p ON c.resumes = p.crawl_id
+  WHERE NOT array_contains(p.path, c.crawl_id)
+)
+SELECT crawl_id, pool_id FROM pool
+"""
+
+
 def resume_pools(crawls: DataFrame) -> DataFrame:
-    """crawl_id → pool_id for stopped crawls and the runs that resume them (chains followed).
+    """crawl_id → pool_id for stopped crawls and the runs that resume them, chains followed
+    (a recursive CTE over the crawl log; a cycle in ``resumes`` ends its chain).
 
-    Each chain is short (a stop and its resumes), so the chain is followed with a few
-    self-joins over the crawl table; crawls outside any pool are not returned.
+    The result is materialised once, so later joins and size checks read a small table.
     """
-    edges = crawls.where(F.col("resumes").isNotNull()).select(
-        F.col("crawl_id").alias("child"), F.col("resumes").alias("parent")
-    )
-    roots = crawls.where(F.col("outcome") == "stopped").select(
-        F.col("crawl_id").alias("crawl_id"), F.col("crawl_id").alias("pool_id")
-    )
-    pool = roots
-    frontier = roots
-    for _ in range(16):
-        nxt = frontier.join(edges, frontier["crawl_id"] == edges["parent"]).select(
-            F.col("child").alias("crawl_id"), "pool_id"
-        )
-        pool = pool.unionByName(nxt)
-        frontier = nxt
-    return pool.dropDuplicates(["crawl_id"])
+    spark = crawls.sparkSession
+    spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    pools = spark.sql(_POOL_SQL, crawls=crawls.select("crawl_id", "outcome", "resumes"))
+    return cut_lineage(pools.dropDuplicates(["crawl_id"]), "pools")
 
 
 def crawl_resume_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -125,27 +127,28 @@ def crawl_resume_listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_site_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """Per source, the listings of its latest finished crawl (or of a later pooled
-    stopped-and-resumed capture)."""
+    """Per source, the listings of its latest finished crawl, or of a later stopped crawl
+    pooled with its resume runs.
+
+    The wanted captures are chosen from the crawl log first; the site jobs then run
+    once, over the responses of those captures only.
+    """
     crawls = read_table(spark, base, "crawls")
     pools = resume_pools(crawls)
     pool_start = crawls.join(pools, crawls["crawl_id"] == pools["pool_id"]).select(
-        crawls["source"], pools["pool_id"].alias("crawl_id"), crawls["started_at"], F.lit(True).alias("pooled")
+        crawls["source"], pools["pool_id"].alias("crawl_id"), crawls["started_at"]
     ).dropDuplicates(["crawl_id"])
-    in_pool = pools.select("crawl_id")
-    finished = crawls.where(F.col("outcome") == "finished").join(in_pool, "crawl_id", "left_anti").select(
-        "source", "crawl_id", "started_at", F.lit(False).alias("pooled")
-    )
-    candidates = finished.unionByName(pool_start)
+    finished = crawls.where(F.col("outcome") == "finished").join(pools.select("crawl_id"), "crawl_id", "left_anti")
+    candidates = finished.select("source", "crawl_id", "started_at").unionByName(pool_start)
     w = Window.partitionBy("source").orderBy(F.col("started_at").desc(), F.col("crawl_id").desc())
-    chosen = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    plain = all_sites_listings(spark, base).join(
-        chosen.where(~F.col("pooled")).select("source", "crawl_id"), ["source", "crawl_id"], "left_semi"
-    )
-    pooled = crawl_resume_listings(spark, base).join(
-        chosen.where(F.col("pooled")).select("source", "crawl_id"), ["source", "crawl_id"], "left_semi"
+    chosen = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(
+        F.col("crawl_id").alias("pool_id")
     )
-    return plain.unionByName(pooled)
+    members = pools.join(chosen, "pool_id").select("crawl_id", "pool_id")
+    single = chosen.join(pools.select(F.col("pool_id").alias("p")), chosen["pool_id"] == F.col("p"), "left_anti")
+    crawl_map = members.unionByName(single.select(F.col("pool_id").alias("crawl_id"), "pool_id"))
+    crawl_map = cut_lineage(crawl_map, "snapshot-crawls")
+    return site_job(spark, base, list(TYPED_SITES), crawl_map=crawl_map).listings
 
 
 # One entry point per site profile.
