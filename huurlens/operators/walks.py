@@ -119,11 +119,22 @@ def take_until_empty_page(pages: DataFrame, starts: DataFrame) -> DataFrame:
 
 def take_until_rented(cards: DataFrame) -> DataFrame:
     """Cards in (page_no, pos) order up to, not including, the first whose markup says
-    ``Verhuurd`` (case-sensitive)."""
-    w = Window.partitionBy("crawl_id").orderBy("page_no", "pos").rowsBetween(Window.unboundedPreceding, 0)
-    return cards.withColumn("_seen", F.max(F.col("has_verhuurd").cast("int")).over(w)).where(
-        F.col("_seen") == 0
-    ).drop("_seen")
+    ``Verhuurd`` (case-sensitive).
+
+    The stop point is found on page-level aggregates (first flagged position per page,
+    then the first flagged page per crawl), so no task ever sorts all cards of a crawl.
+    """
+    per_page = cards.where(F.col("has_verhuurd")).groupBy("crawl_id", "page_no").agg(
+        F.min("pos").alias("first_pos")
+    )
+    stop = per_page.groupBy("crawl_id").agg(F.min(F.struct("page_no", "first_pos")).alias("stop"))
+    joined = cards.join(stop, "crawl_id", "left")
+    before = (
+        F.col("stop").isNull()
+        | (F.col("page_no") < F.col("stop.page_no"))
+        | ((F.col("page_no") == F.col("stop.page_no")) & (F.col("pos") < F.col("stop.first_pos")))
+    )
+    return joined.where(before).drop("stop")
 
 
 def page_status_counts(walked: DataFrame, cards: DataFrame, exact_rented: Column | None = None) -> DataFrame:

@@ -272,10 +272,10 @@ def _norm_street(c: Column) -> Column:
     return F.regexp_replace(s, r"[^a-z0-9]", "")
 
 
-def listing_identity(spark: SparkSession, base: str, rounds: int = 4) -> DataFrame:
+def listing_identity(spark: SparkSession, base: str, rounds: int = 20) -> DataFrame:
     """Groups listing records into homes: records sharing a normalised zipcode and number,
     or a normalised street, number and city, belong to one home (connected components
-    by alternating min-label passes over the two keys)."""
+    by alternating min-label passes over the two keys, until no label changes)."""
     rows = all_sites(spark, base).listings.select("source", "crawl_id", "id", "zipcode", "street", "streetnr", "city")
     listing = rows.groupBy("source", "id").agg(
         F.first("zipcode", ignorenulls=True).alias("zipcode"),
@@ -298,11 +298,18 @@ def listing_identity(spark: SparkSession, base: str, rounds: int = 4) -> DataFra
     )
     keyed = cut_lineage(keyed, "identity")
     for _ in range(rounds):
-        wa = Window.partitionBy("ka")
-        wb = Window.partitionBy("kb")
-        keyed = keyed.withColumn("label", F.when(F.col("ka").isNotNull(), F.min("label").over(wa)).otherwise(F.col("label")))
-        keyed = keyed.withColumn("label", F.when(F.col("kb").isNotNull(), F.min("label").over(wb)).otherwise(F.col("label")))
+        before = keyed.select("source", "id", F.col("label").alias("_old"))
+        # Min-label passes as grouped aggregates (partial per task) joined back, so a
+        # key shared by very many records is never gathered in one window partition.
+        for key in ("ka", "kb"):
+            best = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("label").alias("_m"))
+            keyed = keyed.join(best, key, "left").withColumn(
+                "label", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label")))
+            ).drop("_m")
         keyed = cut_lineage(keyed, "identity")
+        changed = keyed.join(before, ["source", "id"]).where(F.col("label") != F.col("_old"))
+        if changed.isEmpty():
+            break
     return keyed.select(
         "source", "id", F.sha2(F.col("label"), 256).substr(1, 16).alias("home_id"),
         F.col("ka").alias("address_key"),
