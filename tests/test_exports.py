@@ -99,3 +99,35 @@ def test_validation_flags_repeated_lines(spark, tmp_path):
     totals = {r.place: r for r in raw.house_export_totals(spark, base).collect()}
     assert totals["amsterdam"].rows == 3 and totals["amsterdam"].price_sum == 4000
     assert totals[None].rows == 3
+
+
+def test_merge_keeps_first_seen_and_is_idempotent(spark, tmp_path):
+    from huurlens.schema import PUBLISHED_SCHEMA
+
+    table = str(tmp_path / "published")
+    old = {
+        "url": "https://a.example/w/1", "source": "a", "listing_id": "https://a.example/w/1", "status": "rented",
+        "title": "Oud 1", "street": "Oud", "streetnr": "1", "zipcode": None, "city": "X", "price": 900,
+        "livingsurface": None, "rooms": None, "photos": [], "first_seen": dt.datetime(2023, 1, 1),
+        "last_seen": dt.datetime(2023, 6, 1), "last_crawl_id": "old-1",
+    }
+    untouched = {**old, "url": "https://a.example/w/9", "listing_id": "https://a.example/w/9"}
+    spark.createDataFrame([old, untouched], PUBLISHED_SCHEMA).write.parquet(table)
+    rows = [
+        _listing("a", "c1", "https://a.example/w/1", title="Nieuw 1", price=1000),
+        _listing("a", "c2", "https://a.example/w/1", title="Nieuwer 1", price=None),
+        _listing("a", "c1", "https://a.example/w/2", title="Twee", price=1500),
+    ]
+    listings = spark.createDataFrame(rows, LISTING_SCHEMA)
+    crawls = spark.createDataFrame(
+        [("c1", dt.datetime(2024, 3, 1)), ("c2", dt.datetime(2024, 4, 1))], "crawl_id string, started_at timestamp"
+    )
+    first = sorted(map(tuple, sinks.merge_into(spark, table, listings, crawls).collect()))
+    again = sorted(map(tuple, sinks.merge_into(spark, table, listings, crawls).collect()))
+    assert first == again
+    got = {r.url: r for r in sinks.merge_into(spark, table, listings, crawls).collect()}
+    assert got["https://a.example/w/1"].first_seen == dt.datetime(2023, 1, 1)
+    assert got["https://a.example/w/1"].price is None and got["https://a.example/w/1"].title == "Nieuwer 1"
+    assert got["https://a.example/w/1"].status == "available" and got["https://a.example/w/1"].last_crawl_id == "c2"
+    assert got["https://a.example/w/2"].first_seen == dt.datetime(2024, 3, 1)
+    assert got["https://a.example/w/9"].last_crawl_id == "old-1"
