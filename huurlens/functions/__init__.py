@@ -42,4 +42,11 @@ from huurlens.functions.urls import (
     with_page_param,
 )
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = [
+    "PRICE_STYLES", "RENTED_STATUSES", "absolute_url", "available_from_date", "available_from_text",
+    "canonical_url", "clean_label", "collapse_ws", "description_text", "digits_to_int", "first_int",
+    "furnished_flag", "gallery_urls", "host_allowed", "is_rented", "normalize_status", "normalize_zipcode",
+    "page_param", "parse_bedrooms", "parse_costs", "parse_measure", "parse_price", "parse_year",
+    "split_address_comma", "split_address_line", "split_street", "split_title_city", "style_url", "tokens",
+    "unescape_slashes", "url_host", "ustrip", "with_page_param",
+]

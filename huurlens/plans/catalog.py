@@ -77,9 +77,11 @@ def run_site_profile(
     An unknown source fails before any response is read.  With ``output`` the
     listings (after the steps) and rejects of that source are written.
     """
-    known = {r["source"] for r in read_profiles(spark, base).select("source").collect()}
-    if source not in known or source not in TYPED_SITES:
+    if source not in TYPED_SITES:
         raise ValueError(f"unknown site profile {source!r}")
+    known = {r["source"] for r in read_profiles(spark, base).where(F.col("source") == source).select("source").collect()}
+    if source not in known:
+        raise ValueError(f"site profile {source!r} is not in site_profiles")
     out = site_job(spark, base, [source])
     listings = out.listings
     for step in steps:

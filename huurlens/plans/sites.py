@@ -44,11 +44,9 @@ from huurlens.functions.text import (
 from huurlens.functions.urls import canonical_url, gallery_urls, host_allowed, url_host
 from huurlens.operators.pages import html_pages, index_cards, remap_crawls, small
 from huurlens.operators.walks import (
-    next_href,
     page_status_counts,
     stop_at_rented_page,
     take_until_empty_page,
-    take_until_rented,
     walk_next_links,
     walk_page_range,
 )
