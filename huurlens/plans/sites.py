@@ -183,7 +183,7 @@ def followed_links(pages: DataFrame, walked: DataFrame, profiles: DataFrame) ->
     """Detail links of kept cards: canonical, on an allowed host, once per crawl.
 
     Card availability: ``card`` badges by the status rule, ``marker`` cards with class
-    ``AVAILABLE``; other sites follow every card and judge the detail page.
+    ``AVAILABLE``; other sites follow every card and decide on the detail page.
     """
     cards = index_cards(pages).join(walked.select("response_id", "page_no"), "response_id")
     prof = F.broadcast(profiles.select("source", "status_at", "allowed_domains"))

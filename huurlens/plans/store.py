@@ -220,7 +220,7 @@ def address_split(spark: SparkSession, base: str) -> DataFrame:
     return addresses.select("address", parts["zipcode"].alias("zipcode"), parts["city"].alias("city"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the jobs
+# SQL stating the expected result (DuckDB, tables registered as views under their names) of the jobs
 # above whose result SQL can state without reading HTML.
 
 FILTER_HTTP_STATUS_SQL = """
