@@ -98,3 +98,46 @@ def test_lifetimes_and_daily_supply(spark, made_up):
     assert supply[("Delft", dt.date(2024, 1, 9))].n == 2
     assert supply[("Delft", dt.date(2024, 1, 9))].rolling7 == pytest.approx((2 + 1 + 1) / 7)
     assert supply[("Delft", dt.date(2024, 1, 5))].rolling7 == pytest.approx((2 + 1 + 1) / 7)
+
+
+def test_cross_site_duplicates_brute_force(spark, tmp_path, monkeypatch):
+    import random
+
+    rng = random.Random(3)
+    base = str(tmp_path)
+    crawls, rows = [], []
+    day0 = dt.datetime(2024, 1, 1)
+    for i in range(30):
+        src = "abc"[i % 3]
+        crawls.append((f"k{i}", src, day0 + dt.timedelta(days=rng.randint(0, 120), hours=rng.randint(0, 23)),
+                       None, "finished", None, "t"))
+    spark.createDataFrame(crawls, CRAWLS_SCHEMA).write.parquet(os.path.join(base, "crawls.parquet"))
+    addresses = [("1234 AB", "12"), ("1234ab", "12 "), ("5678 CD", "3a"), ("5678CD", "3 A"), ("9999 ZZ", None)]
+    for i in range(120):
+        crawl = crawls[rng.randrange(len(crawls))]
+        z, n = addresses[rng.randrange(len(addresses))]
+        row = {c: None for c in LISTING_COLUMNS}
+        row.update(source=crawl[1], crawl_id=crawl[0], id=f"id{i % 40}", url=f"u{i}", status="available",
+                   countryid=1, price=rng.choice([None, 1000, 1500, 2000]), zipcode=z, streetnr=n, photos=[])
+        rows.append(row)
+    out = SiteOutput(spark.createDataFrame(rows, LISTING_SCHEMA), spark.createDataFrame([], REJECT_SCHEMA))
+    monkeypatch.setattr(analytics, "all_sites", lambda spark, base, crawl_map=None: out)
+    got = {(r.zipcode, r.streetnr): r for r in analytics.cross_site_duplicates(spark, base).collect()}
+
+    start = {c[0]: c[2] for c in crawls}
+    keyed = []
+    for r in rows:
+        if r["zipcode"] and r["streetnr"] and r["streetnr"].strip():
+            key = (r["zipcode"].replace(" ", "").upper(), r["streetnr"].replace(" ", "").lower())
+            keyed.append((key, r["source"], r["id"], start[r["crawl_id"]], r["price"]))
+    hits = {}
+    for a in keyed:
+        for b in keyed:
+            if a[0] == b[0] and a[1] != b[1] and abs((a[3] - b[3]).total_seconds()) <= 14 * 86400:
+                hits.setdefault(a[0], set()).add(a)
+    assert hits and set(got) == set(hits)
+    for key, members in hits.items():
+        prices = [m[4] for m in members if m[4] is not None]
+        assert got[key].sources == sorted({m[1] for m in members})
+        assert got[key].n_listings == len({(m[1], m[2]) for m in members})
+        assert (got[key].min_price, got[key].max_price) == ((min(prices), max(prices)) if prices else (None, None))
