@@ -70,3 +70,47 @@ def test_reachability_hops(spark, base):
         f"{HOST}/woning/a/": 1,
         f"{HOST}/woning/b/": 1,
     }
+
+
+def test_one_index_site_job(spark, tmp_path):
+    from huurlens.plans.catalog import site_job
+
+    root = str(tmp_path)
+    host = "https://www.zw.example"
+    index = (
+        '<div class="results">'
+        '<article class="card"><a href="/woning/a/"><h2>A</h2></a><span class="label">Te huur</span></article>'
+        '<article class="card"><a href="/woning/r/"><h2>R</h2></a><span class="label"> Verhuurd\n</span></article>'
+        '<article class="card"><a href="/woning/n/"><h2>N</h2></a></article></div>'
+    )
+    detail_a = (
+        '<h1 class="title"> Kerkstraat 12 A </h1><div class="address">1234 AB, Den Haag</div>'
+        '<div class="price">€ 1.750,- per maand</div><div class="kenmerken">'
+        '<span class="woonoppervlakte"><span>Woonoppervlakte</span><span class="kenmerkValue">85 m²</span></span>'
+        '<span class="aantal-kamers"><span>Aantal kamers</span><span class="kenmerkValue">3 kamers (2 slaapkamers)</span></span>'
+        '</div><div class="description"><h3>Omschrijving</h3><p>Ruim  huis.</p><p>*English*</p><p>Big.</p></div>'
+        '<div class="gallery"><img src="/m/1.jpg"><img data-src="https://cdn.zw.example/2.jpg"></div>'
+    )
+    t0 = dt.datetime(2024, 5, 1, 9)
+    pages = [(f"{host}/aanbod/", index), (f"{host}/woning/a/", detail_a),
+             (f"{host}/woning/r/", detail_a.replace("Kerkstraat", "Verhuurdstraat")),
+             (f"{host}/woning/n/", '<div class="kenmerken"></div><div class="price">€ 900,- per maand</div>')]
+    rows = [(i, "zonnewijk", "z1", u, u, 200, "text/html", "GET", None, b, t0) for i, (u, b) in enumerate(pages)]
+    spark.createDataFrame(rows, RESPONSES_SCHEMA).write.parquet(os.path.join(root, "responses.parquet"))
+    profile = [("zonnewijk", "Z", "www.zw.example", ["zw.example"], "class", "one_index", "card", "per_month", 40,
+                None, f"{host}/woning/")]
+    spark.createDataFrame(profile, SITE_PROFILES_SCHEMA).write.parquet(os.path.join(root, "site_profiles.parquet"))
+    spark.createDataFrame([("zonnewijk", "z1", f"{host}/aanbod/")], START_URLS_SCHEMA).write.parquet(
+        os.path.join(root, "start_urls.parquet")
+    )
+    out = site_job(spark, root, ["zonnewijk"])
+    listings = out.listings.collect()
+    assert [r.url for r in listings] == [f"{host}/woning/a/"]
+    a = listings[0]
+    assert (a.id, a.title, a.street, a.streetnr) == (a.url, "Kerkstraat 12 A", "Kerkstraat", "12 A")
+    assert (a.zipcode, a.city, a.price, a.livingsurface, a.rooms, a.bedrooms) == ("1234AB", "Den Haag", 1750, 85, 3, 2)
+    assert a.description == "Ruim huis."
+    assert a.photos == [f"{host}/m/1.jpg", "https://cdn.zw.example/2.jpg"]
+    assert (a.status, a.countryid) == ("available", 1)
+    rejects = out.rejects.collect()
+    assert [(r.url, r.reasons) for r in rejects] == [(f"{host}/woning/n/", ["missing title"])]
