@@ -32,16 +32,17 @@ def _hashed(rows: DataFrame, text: Column) -> DataFrame:
 def _winnowed(rows: DataFrame) -> DataFrame:
     """Add ``picked``: each fingerprint with the run of windows (start, hashes) that chose it."""
     steps = WINDOW - GRAM
+    windows = f"sequence(0, size(grams) - {steps + 1})"
     smallest = f"least({', '.join(f'grams[i + {k}]' for k in range(steps + 1))})"
-    windows = rows.withColumn("spans", F.expr(
-        f"""if(size(grams) > {steps}, transform(sequence(0, size(grams) - {steps + 1}),
-            i -> struct({smallest} as print, xxhash64(grams[i], grams[i + {steps}]) as span)), array())"""))
-    starts = windows.withColumn("runs", F.expr(
-        """if(size(spans) > 0, filter(sequence(0, size(spans) - 1),
-           i -> i = 0 or spans[i].print != spans[greatest(i - 1, 0)].print), array())"""))
+    hashed = rows.select(
+        "*", F.expr(f"if(size(grams) > {steps}, transform({windows}, i -> {smallest}), array())").alias("prints"),
+        F.expr(f"if(size(grams) > {steps}, transform({windows}, i -> xxhash64(grams[i], grams[i + {steps}])), array())").alias("spans"))
+    starts = hashed.withColumn("runs", F.expr(
+        """if(size(prints) > 0, filter(sequence(0, size(prints) - 1),
+           i -> i = 0 or prints[i] != prints[greatest(i - 1, 0)]), array())"""))
     return starts.withColumn("picked", F.expr(
-        """transform(runs, (s, i) -> struct(spans[s].print as print, s as start,
-           slice(spans.span, s + 1, coalesce(get(runs, i + 1), size(spans)) - s) as spans))"""))
+        """transform(runs, (s, i) -> struct(prints[s] as print, s as start,
+           slice(spans, s + 1, coalesce(get(runs, i + 1), size(spans)) - s) as spans))"""))
 
 
 def _short(rows: DataFrame, lengths: list[int]) -> Column:
@@ -60,7 +61,7 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
                       array(xxhash64(size(words), words)) as spans))""")
     size = F.size("words")
     rows = items.where(size > 0).select("item_id", F.least(size, F.lit(WINDOW)).alias("length"),
-                                        F.inline(F.when(size < WINDOW, whole).otherwise(F.col("picked"))))
+                                        F.inline_outer(F.when(size < WINDOW, whole).otherwise(F.col("picked"))))
     rows = rows.select(F.col("item_id").cast("string").alias("item"), "length", "print", F.explode("spans").alias("span"))
     return rows.groupBy("print", "span", "length").agg(F.collect_set("item").alias("items"))
 
@@ -77,7 +78,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash"), F.col("text").alias("body"))
     hashed = _winnowed(_hashed(keyed, F.col("body")))
     prints = F.concat("picked", _short(hashed, lengths)) if lengths else F.col("picked")
-    prints = hashed.select("doc", "text_hash", F.inline(prints))
+    # the outer form: for the plain one Spark would add a filter that works the arrays out again
+    prints = hashed.select("doc", "text_hash", F.inline_outer(prints)).where("print is not null")
     hits = prints.join(windows.select("print").distinct(), "print", "left_semi")
     hits = hits.select("doc", "text_hash", "print", "start", F.posexplode("spans").alias("step", "span"))
     found = hits.join(windows, ["print", "span"]).select(
