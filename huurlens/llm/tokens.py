@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 BLOCK = 1024  # ids
 COVERED = 0.95  # share of a block's ids that its width must fit
 END = 2  # id after each document
-CACHE = 1_000_000  # words whose ids a task remembers
+CACHE = 1_500_000  # words whose ids a task remembers
 FILE = "word_bpe_49k.json"
 SEGMENT = "shard int, segment int, n_tokens long, payload binary, block_starts binary, doc_ids array<long>, lengths array<long>"
 
@@ -39,8 +39,8 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     full = np.append(values, np.full(-n % BLOCK, values[-1] if n else 0)).astype(np.uint32).reshape(-1, BLOCK)
     least = full.min(1)
     rest = full - least[:, None]
-    bits = np.frexp(rest.astype(np.float64))[1]
-    widths = np.partition(bits, int(COVERED * BLOCK), axis=1)[:, int(COVERED * BLOCK)]
+    widths = np.frexp(np.partition(rest, int(COVERED * BLOCK), axis=1)[:, int(COVERED * BLOCK)].astype(float))[1]
+    wide = rest.max(1) >> widths.astype(np.uint32) > 0
     out: list[bytes] = [b""] * len(full)
     for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
@@ -51,7 +51,7 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
             planes = np.unpackbits(packed.reshape(len(rows), BLOCK, size), axis=2)[:, :, 8 * size - width :]
             packed = np.packbits(planes.reshape(len(rows), -1), axis=1)
         for k, row in enumerate(rows.tolist()):
-            over = np.flatnonzero(bits[row] > width)
+            over = np.flatnonzero(rest[row] >> np.uint32(width)) if wide[row] else rest[row][:0]
             head = least[row].tobytes() + np.array([width, len(over)], "<u2").tobytes()
             out[row] = head + over.astype("<u2").tobytes() + (rest[row][over] >> np.uint32(width)).astype("<u4").tobytes() + packed[k].tobytes()
     starts = np.cumsum([0, *map(len, out[:-1])]) if out else np.empty(0)
@@ -68,7 +68,8 @@ def unpack(payload: bytes, block_starts: bytes, n: int, first: int = 0) -> np.nd
     for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
         size = 2 if width <= 16 else 4
-        body = raw[(starts[rows] + 8 + 6 * over[rows].astype(np.int64))[:, None] + np.arange(BLOCK * width // 8)]
+        begin = starts[rows] + 8 + 6 * over[rows].astype(np.int64)
+        body = np.concatenate([raw[at : at + BLOCK * width // 8] for at in begin.tolist()]).reshape(len(rows), -1)
         if width < 8 * size:
             planes = np.zeros((len(rows), BLOCK, 8 * size), np.uint8)
             planes[:, :, 8 * size - width :] = np.unpackbits(body, axis=1).reshape(len(rows), BLOCK, width)
