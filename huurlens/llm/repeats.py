@@ -54,29 +54,33 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(int(FACTOR), n, 1 << 64))
 
 
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes in order of bucket, where each bucket starts, and that order.
+
+    Half a hash says the bucket and the other half goes on: enough to find candidates, which
+    are compared in full later.
+    """
+    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    return hashes[order].astype(np.uint32), np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets))), order
+
+
 def _probe(buckets: int):
     """Rolling hashes of a batch of texts by bucket, with owner and place of those that start a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, owners, places = [], [], []
+            probes, blocks, owners, places = [], [], [], []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 runs = rolling(word_hashes(utf8_words(text)), BLOCK)
-                hashes.append(runs)
-                owners.append(np.full(-(-len(runs) // BLOCK), -1 if doc is None else doc))
+                probes.append(np.unique(runs))  # once for each document, so that no block is hit by its own
+                blocks.append(runs[::BLOCK])
+                owners.append(np.full(len(blocks[-1]), -1 if doc is None else doc))
                 places.append(np.arange(0, len(runs), BLOCK, dtype=np.int32))
-            if not sum(map(len, hashes)):
-                continue
-            starts = np.concatenate([p + at for p, at in zip(places, np.cumsum([0, *map(len, hashes[:-1])]))])
-            all_hashes, owner, place = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
-            del hashes
-            bucket = (all_hashes >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
-            short = all_hashes.astype(np.uint32)  # enough to find candidates, which are compared in full later
-            order, block_order = np.argsort(bucket.astype(np.uint16), kind="stable"), np.argsort(bucket[starts], kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            block_cuts = np.searchsorted(bucket[starts][block_order], np.arange(buckets + 1))
-            short, blocks = short[order], short[starts][block_order]
-            owner, place = owner[block_order], place[block_order]
+            short, cuts, _ = _by_bucket(np.concatenate(probes), buckets)
+            del probes
+            blocks, block_cuts, order = _by_bucket(np.concatenate(blocks), buckets)
+            owner, place = np.concatenate(owners)[order], np.concatenate(places)[order]
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 own = slice(block_cuts[b], block_cuts[b + 1])
                 yield pa.RecordBatch.from_pydict({
@@ -88,7 +92,7 @@ def _probe(buckets: int):
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Blocks of one bucket that more than one probe hits; each block is one of the probes itself."""
+    """Blocks of one bucket that more than one probe hits; the first is from the block's own document."""
     probes = np.sort(np.concatenate([np.frombuffer(p, np.uint32) for p in table["probes"].to_pylist()]))
     blocks = np.concatenate([np.frombuffer(b, np.uint32) for b in table["blocks"].to_pylist()])
     again = np.unique(probes[1:][probes[1:] == probes[:-1]])

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 1024  # ids
-COVERED = 0.95  # share of a block's ids that its width must fit
+COVERED = 0.99  # share of a block's ids that its width must fit
 END = 2  # id after each document
-CACHE = 1_500_000  # words whose ids a task remembers
+CACHE = 1_000_000  # words whose ids a task remembers
+SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # end a word's letters for this tokenizer
+TEXTS = 512  # texts that are split into words at a time
 FILE = "word_bpe_49k.json"
 SEGMENT = "shard int, segment int, n_tokens long, payload binary, block_starts binary, doc_ids array<long>, lengths array<long>"
 
@@ -82,6 +83,18 @@ def unpack(payload: bytes, block_starts: bytes, n: int, first: int = 0) -> np.nd
     return (out + least[:, None]).reshape(-1)[:n]
 
 
+class WordPlaces(dict):
+    """Numbers words as they are first looked up, and lists those that are new."""
+
+    def __init__(self) -> None:
+        self.fresh: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        self.fresh.append(word)
+        return place
+
+
 class WordEncoder:
     """Encodes texts word by word with a ``tokenizers`` file, remembering words.
 
@@ -97,36 +110,61 @@ class WordEncoder:
 
     def forget(self) -> None:
         """Start over with one entry: a space stands for the end of a document."""
-        self.places: defaultdict[bytes, int] = defaultdict(count(1).__next__, {b" ": 0})
+        self.places = WordPlaces()
+        self.places[b" "] = 0
         self.ids = np.full(1 << 16, END, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.starts = np.array([0, 1])
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Append the ids of new words."""
-        for first in range(0, len(words), 4096):
-            part = [w.decode("utf-8") for w in words[first : first + 4096]]
+        self.used = 1
+        self.starts, self.sizes = np.zeros(1 << 16, np.int64), np.ones(1 << 16, np.int64)
+
+    def _learn(self) -> None:
+        """Add the ids of new words; letters and the signs behind them are words of their own here."""
+        joined, simple = [], []
+        for word in self.places.fresh:  # grows while stems are looked up
+            text = word.decode("utf-8")
+            stem = text.rstrip(SIGNS)
+            if 0 < len(stem) < len(text) and stem.isalpha():
+                joined.append((self.places[word], self.places[stem.encode()], self.places[text[len(stem) :].encode()]))
+            else:
+                simple.append((self.places[word], text))
+        self.places.fresh.clear()
+        while len(self.places) > len(self.starts):
+            self.starts, self.sizes = np.append(self.starts, self.starts), np.append(self.sizes, self.sizes)
+        for first in range(0, len(simple), 4096):
+            places, part = zip(*simple[first : first + 4096])
             coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            total = int(self.starts[-1])
-            while total + len(coded) > len(self.ids):
-                self.ids = np.append(self.ids, np.empty_like(self.ids))
-            self.ids[total : total + len(coded)] = coded.ids
-            sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part))
-            self.starts = np.append(self.starts, total + np.cumsum(sizes))
+            self._add(np.array(places), np.array(coded.ids), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part)))
+        if joined:
+            whole, stems, tails = np.array(joined).T
+            both = np.stack([stems, tails], axis=1).ravel()
+            self._add(whole, self._gather(both), self.sizes[both].reshape(-1, 2).sum(1))
+
+    def _add(self, places: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids, np.empty_like(self.ids))
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.starts[places], self.sizes[places] = self.used + np.cumsum(sizes) - sizes, sizes
+        self.used += len(ids)
+
+    def _gather(self, places: np.ndarray) -> np.ndarray:
+        """The ids of these words in a row."""
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[places] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text's followed by ``END``, and how many each text has."""
+        parts = [self._encode(texts[at : at + TEXTS]) for at in range(0, len(texts), TEXTS)]
+        return tuple(np.concatenate(p) for p in zip(*parts)) if parts else (self.ids[:0], self.starts[:0])
+
+    def _encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.places) > CACHE:
             self.forget()
         split = [[*(t or "").encode("utf-8", "replace").lower().split(), b" "] for t in texts]
-        known, sizes = len(self.places), np.array([len(words) for words in split], np.int64)
+        sizes = np.array([len(words) for words in split], np.int64)
         place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
-        self._learn(list(islice(self.places, known, None)))
-        starts = self.starts[place]
-        counts = self.starts[place + 1] - starts
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.ids[np.repeat(starts - (ends - counts), counts) + np.arange(total)]
-        return ids, np.diff(ends[np.cumsum(sizes) - 1], prepend=0)
+        self._learn()
+        ends = np.cumsum(self.sizes[place])
+        return self._gather(place), np.diff(ends[np.cumsum(sizes) - 1], prepend=0)
 
 
 @lru_cache(1)

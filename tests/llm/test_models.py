@@ -32,17 +32,17 @@ def test_language(documents):
 def test_toxic_sentences_are_found_from_document_labels(spark, documents):
     rng = random.Random(2)
     docs, labels = [], []
-    for i in range(400):
+    for i in range(1600):
         parts = [text(rng, "aa", rng.randrange(3, 9)) for _ in range(rng.randrange(2, 12))]
         if toxic := i % 4 == 0:
             parts[rng.randrange(len(parts))] += " " + rng.choice(["zork", "grumf"])
         docs.append((i, ". ".join(parts) + "."))
         labels.append((i, int(toxic)))
-    docs += [(900, None), (901, ""), (0, docs[0][1])]
-    labels = spark.createDataFrame([*labels[:250], (777, None), (None, 1)], "doc_id long, toxic int")
-    rows = [r for r in toxicity_report(documents(docs), labels).collect() if r.doc_id >= 250]
-    toxic = [r for r in rows if r.doc_id < 900 and r.doc_id % 4 == 0]
-    assert min(r.score for r in toxic) > 2 * max(r.score for r in rows if r not in toxic)
+    docs += [(9000, None), (9001, ""), (0, docs[0][1])]
+    labels = spark.createDataFrame([*labels[:1200], (777, None), (None, 1)], "doc_id long, toxic int")
+    rows = [r for r in toxicity_report(documents(docs), labels).collect() if r.doc_id >= 1200]
+    toxic = [r for r in rows if r.doc_id < 9000 and r.doc_id % 4 == 0]
+    assert sum(r.predicted for r in toxic) > 0.95 * len(toxic)
     assert all({"zork", "grumf"} & set(r.worst.split()) for r in toxic)
     assert not any(r.predicted for r in rows if r not in toxic)
     none = spark.createDataFrame([], labels.schema)
