@@ -21,6 +21,7 @@ from huurlens.llm.texts import map_batches, utf8_words
 
 WINDOW = 50  # words
 BLOCK = WINDOW // 2  # any WINDOW words in a row hold a whole block
+KEPT = 40  # bits of a hash that look for candidates, which are compared in full later
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 PROBES = "bucket int, probes binary, blocks binary, owners array<long>, places array<int>"
 
@@ -54,15 +55,18 @@ def _power(n: int) -> np.uint64:
     return np.uint64(pow(int(FACTOR), n, 1 << 64))
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes in order of bucket, where each bucket starts, and that order.
+def _pack(ordered: np.ndarray) -> bytes:
+    """Ascending numbers as steps, byte by byte of significance: the high bytes are zeros, which compress."""
+    return np.diff(ordered, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    Half a hash says the bucket and the other half goes on: enough to find candidates, which
-    are compared in full later.
-    """
-    bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
-    order = np.argsort(bucket, kind="stable")
-    return hashes[order].astype(np.uint32), np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets))), order
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _cuts(ordered: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each of so many equal ranges of hashes starts."""
+    return np.append(0, np.cumsum(np.bincount((ordered * np.uint64(buckets) >> np.uint64(KEPT)).astype(np.int64), minlength=buckets)))
 
 
 def _probe(buckets: int):
@@ -77,15 +81,17 @@ def _probe(buckets: int):
                 blocks.append(runs[::BLOCK])
                 owners.append(np.full(len(blocks[-1]), -1 if doc is None else doc))
                 places.append(np.arange(0, len(runs), BLOCK, dtype=np.int32))
-            short, cuts, _ = _by_bucket(np.concatenate(probes), buckets)
+            short = np.sort(np.concatenate(probes) >> np.uint64(64 - KEPT))
             del probes
-            blocks, block_cuts, order = _by_bucket(np.concatenate(blocks), buckets)
-            owner, place = np.concatenate(owners)[order], np.concatenate(places)[order]
+            blocks = np.concatenate(blocks) >> np.uint64(64 - KEPT)
+            order = np.argsort(blocks)
+            blocks, owner, place = blocks[order], np.concatenate(owners)[order], np.concatenate(places)[order]
+            cuts, block_cuts = _cuts(short, buckets), _cuts(blocks, buckets)
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 own = slice(block_cuts[b], block_cuts[b + 1])
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([b], pa.int32()), "probes": pa.array([short[cuts[b] : cuts[b + 1]].tobytes()], pa.binary()),
-                    "blocks": pa.array([blocks[own].tobytes()], pa.binary()), "owners": pa.array([owner[own]], pa.list_(pa.int64())),
+                    "bucket": pa.array([b], pa.int32()), "probes": pa.array([_pack(short[cuts[b] : cuts[b + 1]])], pa.binary()),
+                    "blocks": pa.array([_pack(blocks[own])], pa.binary()), "owners": pa.array([owner[own]], pa.list_(pa.int64())),
                     "places": pa.array([place[own]], pa.list_(pa.int32()))})
 
     return run
@@ -93,8 +99,8 @@ def _probe(buckets: int):
 
 def _match(table: pa.Table) -> pa.Table:
     """Blocks of one bucket that more than one probe hits; the first is from the block's own document."""
-    probes = np.sort(np.concatenate([np.frombuffer(p, np.uint32) for p in table["probes"].to_pylist()]))
-    blocks = np.concatenate([np.frombuffer(b, np.uint32) for b in table["blocks"].to_pylist()])
+    probes = np.sort(np.concatenate([_unpack(p) for p in table["probes"].to_pylist()]))
+    blocks = np.concatenate([_unpack(b) for b in table["blocks"].to_pylist()])
     again = np.unique(probes[1:][probes[1:] == probes[:-1]])
     hit = np.isin(blocks, again)
     owners, places = table["owners"].combine_chunks().flatten().to_numpy(), table["places"].combine_chunks().flatten().to_numpy()
