@@ -62,10 +62,14 @@ def split_address_line(c: Column | str) -> Column:
 
 def split_address_comma(c: Column | str) -> Column:
     """``struct(zipcode, city)`` from ``1234 AB, City``: the part before the first comma without
-    spaces, and the stripped rest.  Lines without a comma fall back to the token rule."""
+    spaces, and the stripped rest.  Without a comma, four digits and two letters are the zipcode
+    and the rest is the city (``8197BS Den Haag``); other lines fall back to the token rule."""
     c = _col(c)
     has_comma = c.contains(",")
-    by_tokens = split_address_line(c)
+    plain = r"(?s)^\s*([0-9]{4}\s*[A-Za-z]{2})\s++(.+)$"
+    by_tokens = F.when(c.rlike(plain), F.struct(
+        normalize_zipcode(F.regexp_extract(c, plain, 1)).alias("zipcode"), ustrip(F.regexp_extract(c, plain, 2)).alias("city"),
+    )).otherwise(split_address_line(c))
     zipcode = F.when(has_comma, normalize_zipcode(F.substring_index(c, ",", 1))).otherwise(by_tokens["zipcode"])
     rest = F.regexp_extract(c, r"(?s)^[^,]*,(.*)$", 1)
     city = F.when(has_comma, F.nullif(ustrip(rest), F.lit(""))).otherwise(by_tokens["city"])

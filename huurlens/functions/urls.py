@@ -120,7 +120,8 @@ def gallery_urls(gallery: Column | str, page_url: Column | str) -> Column:
     def one(item: Column) -> Column:
         raw = F.when(item["kind"] == "style", style_url(item["value"])).otherwise(item["value"])
         raw = unescape_slashes(ustrip(raw))
-        return F.when(raw.rlike(_SCHEME) | raw.startswith("//"), raw).when(
+        bare = F.ltrim(raw, F.lit("\"'"))  # a style's url() may keep its quotes
+        return F.when(bare.rlike(_SCHEME) | bare.startswith("//"), raw).when(
             raw.startswith("/"), F.concat(origin, raw)
         ).otherwise(F.concat(origin, F.lit("/"), raw))
 

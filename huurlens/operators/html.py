@@ -294,49 +294,50 @@ def to_markdown(node: Node) -> str:
     """Markdown-like text of a fragment: headings, paragraphs, lists, emphasis; no links or images."""
     blocks: list[str] = []
 
-    def inline(n: Node | str) -> str:
-        if isinstance(n, str):
-            return re.sub(r"\s+", " ", n)
-        if n.tag in RAW_TEXT_TAGS or n.tag == "img":
-            return ""
-        if n.tag == "br":
-            return "\n"
-        inner = "".join(inline(c) for c in n.children)
-        if n.tag in ("b", "strong") and inner.strip():
-            return f"**{inner.strip()}**"
-        if n.tag in ("i", "em") and inner.strip():
-            return f"_{inner.strip()}_"
-        return inner
-
-    def block(n: Node) -> None:
-        for child in n.children:
-            if isinstance(child, str):
-                if child.strip():
-                    blocks.append(child.strip())
-                continue
-            tag = child.tag
-            if tag in RAW_TEXT_TAGS:
+    def inline(root: Node) -> str:
+        """Text of an element; an explicit stack, as pages nest tags thousands deep."""
+        open_nodes: list[tuple[Node, list[str], list]] = [(root, [], list(reversed(root.children)))]
+        while True:
+            n, parts, rest = open_nodes[-1]
+            if rest:
+                child = rest.pop()
+                if isinstance(child, str):
+                    parts.append(re.sub(r"\s+", " ", child))
+                elif child.tag == "br":
+                    parts.append("\n")
+                elif child.tag not in RAW_TEXT_TAGS and child.tag != "img":
+                    open_nodes.append((child, [], list(reversed(child.children))))
                 continue
-            if re.fullmatch(r"h[1-6]", tag):
-                blocks.append("#" * int(tag[1]) + " " + inline(child).strip())
-            elif tag == "p":
-                text = inline(child).strip()
-                if text:
-                    blocks.append(text)
-            elif tag in ("ul", "ol"):
-                items = [li for li in child.child_elements() if li.tag == "li"]
-                marks = ["  * "] * len(items) if tag == "ul" else [f"  {i + 1}. " for i in range(len(items))]
-                lines = [m + inline(li).strip() for m, li in zip(marks, items)]
-                if lines:
-                    blocks.append("\n".join(lines))
-            elif tag in ("div", "section", "article", "main", "blockquote", "table", "tr", "td"):
-                block(child)
-            else:
-                text = inline(child).strip()
-                if text:
-                    blocks.append(text)
+            text = "".join(parts)
+            mark = {"b": "**", "strong": "**", "i": "_", "em": "_"}.get(n.tag)
+            if mark and text.strip():
+                text = f"{mark}{text.strip()}{mark}"
+            open_nodes.pop()
+            if not open_nodes:
+                return text
+            open_nodes[-1][1].append(text)
+
+    waiting = list(reversed(node.children))
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, str):
+            if child.strip():
+                blocks.append(child.strip())
+            continue
+        tag = child.tag
+        if tag in RAW_TEXT_TAGS or tag == "img":
+            continue
+        if re.fullmatch(r"h[1-6]", tag):
+            blocks.append("#" * int(tag[1]) + " " + inline(child).strip())
+        elif tag in ("ul", "ol"):
+            items = [li for li in child.child_elements() if li.tag == "li"]
+            marks = ["  * "] * len(items) if tag == "ul" else [f"  {i + 1}. " for i in range(len(items))]
+            blocks.append("\n".join(m + inline(li).strip() for m, li in zip(marks, items)))
+        elif tag in ("div", "section", "article", "main", "blockquote", "table", "tr", "td"):
+            waiting += reversed(child.children)
+        else:
+            blocks.append(inline(child).strip())
 
-    block(node)
     return "\n\n".join(b for b in blocks if b)
 
 

@@ -272,17 +272,13 @@ def _norm_street(c: Column) -> Column:
     return F.regexp_replace(s, r"[^a-z0-9]", "")
 
 
-def listing_identity(spark: SparkSession, base: str, rounds: int = 20) -> DataFrame:
+def listing_identity(spark: SparkSession, base: str) -> DataFrame:
     """Groups listing records into homes: records sharing a normalised zipcode and number,
     or a normalised street, number and city, belong to one home (connected components
     by alternating min-label passes over the two keys, until no label changes)."""
     rows = all_sites(spark, base).listings.select("source", "crawl_id", "id", "zipcode", "street", "streetnr", "city")
-    listing = rows.groupBy("source", "id").agg(
-        F.first("zipcode", ignorenulls=True).alias("zipcode"),
-        F.first("street", ignorenulls=True).alias("street"),
-        F.first("streetnr", ignorenulls=True).alias("streetnr"),
-        F.first("city", ignorenulls=True).alias("city"),
-    )
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("crawl_id", c)))[c].alias(c) for c in ("zipcode", "street", "streetnr", "city")]
+    listing = rows.groupBy("source", "id").agg(*latest)
     number = F.lower(F.regexp_replace(F.coalesce(F.col("streetnr"), F.lit("")), r"(?U)\s", ""))
     zip_key = F.when(
         (F.col("zipcode").isNotNull()) & (number != ""),
@@ -297,7 +293,7 @@ def listing_identity(spark: SparkSession, base: str, rounds: int = 20) -> DataFr
         F.concat_ws("|", "source", "id").alias("label"),
     )
     keyed = cut_lineage(keyed, "identity")
-    for _ in range(rounds):
+    while True:
         before = keyed.select("source", "id", F.col("label").alias("_old"))
         # Min-label passes as grouped aggregates (partial per task) joined back, so a
         # key shared by very many records is never gathered in one window partition.

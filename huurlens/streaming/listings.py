@@ -24,7 +24,6 @@ from huurlens.schema import LISTING_COLUMNS, RESPONSES_SCHEMA
 from huurlens.session import work_dir
 from huurlens.sources.responses import is_json, table_path, usable
 
-LATE = "12 hours"
 STREAM_HTML_SITES = ("duinrand", "kanaalhof", "bosrandwonen", "torenvast")
 STREAM_FEED_SITES = ("polderhuis", "vestingrelo")
 DETAIL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/woning/"
@@ -35,11 +34,8 @@ def read_response_stream(spark: SparkSession, base: str, files_per_batch: int |
     reader = spark.readStream.schema(RESPONSES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(base, "responses")
-    if path.endswith(".parquet"):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    path = table_path(base, "responses").rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a pattern may match one file or a folder of part files
 
 
 def _run(stream: DataFrame, output: str, checkpoint: str, mode: str, transform) -> None:
@@ -105,14 +101,12 @@ def first_listing_per_url(rows: DataFrame) -> DataFrame:
 
 def stream_first_seen(spark: SparkSession, base: str, output: str | None = None, checkpoint: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
-    """First capture of each listing URL (smallest fetched_at, then id), kept as a running
-    minimum in the stream's state; each batch appends the keys whose minimum changed."""
+    """First capture of each listing URL (smallest fetched_at, then id): every batch appends
+    its own minimum per URL, and the smallest of those is the result, however late rows come."""
     output, checkpoint = _paths(spark, "stream-first-seen", output, checkpoint)
     stream = usable(read_response_stream(spark, base, files_per_batch)).where(F.col("url").rlike(DETAIL_PATH))
-    first = stream.groupBy("source", "url").agg(
-        F.min(F.struct("fetched_at", "response_id", "crawl_id")).alias("first")
-    )
-    _run(first, output, checkpoint, "update", lambda b: b)
+    _run(stream, output, checkpoint, "append", lambda b: b.groupBy("source", "url").agg(
+        F.min(F.struct("fetched_at", "response_id", "crawl_id")).alias("first")))
     rows = spark.read.parquet(output)
     best = rows.groupBy("source", "url").agg(F.min("first").alias("first"))
     return best.select(
@@ -127,28 +121,15 @@ def stream_crawl_monitor(spark: SparkSession, base: str, output: str | None = No
                          files_per_batch: int | None = None) -> DataFrame:
     """Per source and hour of ``fetched_at``: responses, errors and redirects.
 
-    Copies of a response are dropped within the late-row bound; hour windows are
-    tumbling and their state is dropped once the watermark passes them.  Each batch
-    appends the windows it changed; the latest row per window is final.
+    Each batch appends narrow rows; copies of a response are dropped when counting, so late
+    rows all count and the result doesn't depend on how the store is split into batches.
     """
     output, checkpoint = _paths(spark, "stream-monitor", output, checkpoint)
-    stream = read_response_stream(spark, base, files_per_batch)
-    counted = (
-        stream.withWatermark("fetched_at", LATE)
-        .dropDuplicatesWithinWatermark(["response_id"])
-        .groupBy("source", F.window("fetched_at", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("http_status") >= 400).alias("n_err"),
-            F.count_if(F.col("final_url") != F.col("url")).alias("n_redirect"),
-        )
-    )
 
-    def stamp(batch: DataFrame) -> DataFrame:
-        return batch.select("source", F.col("w.start").alias("hour"), "n", "n_err", "n_redirect")
+    def narrow(batch: DataFrame) -> DataFrame:
+        return batch.select("response_id", "source", F.date_trunc("hour", "fetched_at").alias("hour"),
+                            (F.col("http_status") >= 400).alias("err"), (F.col("final_url") != F.col("url")).alias("redirect"))
 
-    _run(counted, output, checkpoint, "update", stamp)
-    rows = spark.read.parquet(output)
-    w = Window.partitionBy("source", "hour").orderBy(F.col("batch").desc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return latest.select("source", "hour", "n", "n_err", "n_redirect")
+    _run(read_response_stream(spark, base, files_per_batch), output, checkpoint, "append", narrow)
+    return spark.read.parquet(output).dropDuplicates(["response_id"]).groupBy("source", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("err").alias("n_err"), F.count_if("redirect").alias("n_redirect"))
