@@ -26,10 +26,19 @@ END = 2  # id after each document
 CACHE = 1_000_000  # words whose ids a task remembers
 SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # end a word's letters for this tokenizer
 TEXTS = 512  # texts that are split into words at a time
+SPAN = 256  # blocks whose bits are spread out at a time, which takes 16 bytes or more for each id
 FILE = "word_bpe_49k.json"
 SEGMENT = "shard int, segment int, n_tokens long, payload binary, block_starts binary, doc_ids array<long>, lengths array<long>"
 
 
+def _same_width(widths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of blocks packed at one width, at most ``SPAN`` at a time."""
+    for width in np.unique(widths).tolist():
+        rows = np.flatnonzero(widths == width)
+        for at in range(0, len(rows), SPAN):
+            yield width, rows[at : at + SPAN]
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Blocks of ids as bytes, and the byte at which each block starts (little-endian 64-bit).
 
@@ -43,8 +52,7 @@ def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     widths = np.frexp(np.partition(rest, int(COVERED * BLOCK), axis=1)[:, int(COVERED * BLOCK)].astype(float))[1]
     wide = rest.max(1) >> widths.astype(np.uint32) > 0
     out: list[bytes] = [b""] * len(full)
-    for width in np.unique(widths).tolist():
-        rows = np.flatnonzero(widths == width)
+    for width, rows in _same_width(widths):
         low = rest[rows] & np.uint32((1 << width) - 1)
         size = 2 if width <= 16 else 4
         packed = low.astype(f">u{size}").view(np.uint8)
@@ -66,8 +74,7 @@ def unpack(payload: bytes, block_starts: bytes, n: int, first: int = 0) -> np.nd
     heads = raw[starts[:, None] + np.arange(8)].copy()
     least, (widths, over) = heads[:, :4].copy().view("<u4")[:, 0], heads[:, 4:].copy().view("<u2").T
     out = np.empty((len(starts), BLOCK), np.uint32)
-    for width in np.unique(widths).tolist():
-        rows = np.flatnonzero(widths == width)
+    for width, rows in _same_width(widths):
         size = 2 if width <= 16 else 4
         begin = starts[rows] + 8 + 6 * over[rows].astype(np.int64)
         body = np.concatenate([raw[at : at + BLOCK * width // 8] for at in begin.tolist()]).reshape(len(rows), -1)
