@@ -39,7 +39,6 @@ from huurlens.functions.urls import (
     style_url,
     unescape_slashes,
     url_host,
-    with_page_param,
 )
 
 __all__ = [
@@ -48,5 +47,5 @@ __all__ = [
     "furnished_flag", "gallery_urls", "host_allowed", "is_rented", "normalize_status", "normalize_zipcode",
     "page_param", "parse_bedrooms", "parse_costs", "parse_measure", "parse_price", "parse_year",
     "split_address_comma", "split_address_line", "split_street", "split_title_city", "style_url", "tokens",
-    "unescape_slashes", "url_host", "ustrip", "with_page_param",
+    "unescape_slashes", "url_host", "ustrip",
 ]

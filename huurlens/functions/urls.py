@@ -95,11 +95,6 @@ def page_param(c: Column | str, name: str = "_paged") -> Column:
     return F.nullif(found, F.lit("")).try_cast("int")
 
 
-def with_page_param(c: Column | str, n: Column, name: str = "_paged") -> Column:
-    """The URL with query parameter ``name`` set to ``n``."""
-    return F.regexp_replace(_col(c), rf"([?&]{name}=)[0-9]+", F.concat(F.lit("$1"), n.cast("string")))
-
-
 def style_url(c: Column | str) -> Column:
     """The first ``url(...)`` of an inline style, quotes kept."""
     return F.nullif(F.regexp_extract(_col(c), r"url\(([^)]*)\)", 1), F.lit(""))

@@ -141,7 +141,8 @@ def feed_values_typed(records: DataFrame) -> DataFrame:
             expr = F.when(has, fn(r, p)) if expr is None else expr.when(has, fn(r, p))
         return expr
 
-    numeric = [*price_paths, *surface_paths, *rooms_paths]
+    cost_paths = ("$.forsale_service_costs", "$.data.financials.forsale_service_costs")
+    numeric = [*price_paths, *surface_paths, *rooms_paths, *cost_paths, *lat_paths, *lon_paths]
     bad = F.lit(False)
     for p in numeric:
         bad = bad | F.coalesce(bad_number(r, p), F.lit(False))

@@ -135,15 +135,18 @@ class _TreeBuilder:
 
 
 # Comments, declarations, processing instructions, end tags (group 1) and start tags
-# (group 2 name, group 3 attributes; quoted values may hold ">").
-_TOKEN = re.compile(
+# (group 2 name, group 3 attributes).
+_MARKUP = (
     r"<!--.*?(?:-->|\Z)"
     r"|<![^>]*>"
     r"|<\?[^>]*>"
-    r"|</([A-Za-z][^\s/>]*)[^>]*>"
-    r"|<([A-Za-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>",
-    re.S,
+    r"|</([A-Za-z][^\s/>]*+)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*+)"
 )
+# Quoted values may hold ">".  The last choice, a lone "<", is a tag whose quotes never pair up.
+_TOKEN = re.compile(_MARKUP + r"""([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>|<(?=[A-Za-z])""", re.S)
+# Every ">" ends a tag: for the rest of a page after such a tag, so that each page is read in linear time.
+_LOOSE_TOKEN = re.compile(_MARKUP + r"([^>]*)>", re.S)
 _ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _RAW_END = {tag: re.compile(r"</" + tag + r"\s*>", re.I) for tag in RAW_TEXT_TAGS}
 
@@ -160,15 +163,24 @@ def parse_html(body: str) -> Node:
     """The element tree of ``body``; a truncated tail leaves what was read so far."""
     builder = _TreeBuilder()
     pos, n = 0, len(body)
+    last = body.rfind(">") + 1  # no tag ends behind it
+    token = _TOKEN
     while pos < n:
-        m = _TOKEN.search(body, pos)
+        m = token.search(body, pos, last)
         if m is None:
-            builder.handle_data(unescape(body[pos:]))
+            text = body[pos:].partition("<!--")[0]
+            if text:
+                builder.handle_data(unescape(text))
             break
         if m.start() > pos:
             text = body[pos:m.start()]
             builder.handle_data(unescape(text) if "&" in text else text)
         pos = m.end()
+        if m.group() == "<":
+            token, pos = _LOOSE_TOKEN, m.start()
+            continue
+        if m.group().startswith("<!--") and not m.group().endswith("-->"):
+            break
         name = m.group(2)
         if name:
             tag = name.lower()

@@ -9,34 +9,17 @@ from huurlens.functions.text import ustrip
 from huurlens.functions.urls import canonical_url, host_allowed, url_host
 from huurlens.operators.extract import KEY_COLUMNS, parse_pages
 from huurlens.session import spread
-from huurlens.sources.responses import is_json, latest_per_url, read_profiles, scan_responses, usable
+from huurlens.sources.responses import NOT_BLANK, is_json, latest_per_url, read_profiles, scan_responses, usable
 
 # Detail pages live under /woning/<slug> or /aanbod/<slug>.
 DETAIL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/(woning|aanbod)/[^/?#]+"
 
-# Lookup tables (site profiles, crawl pools) are broadcast only when they hold at most
-# this many rows; a larger table is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A lookup table ready to broadcast, with its size proven.
-
-    At most ``limit + 1`` rows are read; when the table fits it is rebuilt as a local
-    relation (which the planner broadcasts), otherwise the original frame is returned
-    and joins with it shuffle.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
 
 def remap_crawls(df: DataFrame, crawl_map: DataFrame | None) -> DataFrame:
     """Pool crawls: rows of ``crawl_map.crawl_id`` take ``crawl_map.pool_id`` as crawl_id."""
     if crawl_map is None:
         return df
-    mapped = df.join(small(crawl_map), "crawl_id", "inner")
+    mapped = df.join(crawl_map, "crawl_id", "inner")
     return mapped.withColumn("crawl_id", F.col("pool_id")).drop("pool_id")
 
 
@@ -68,8 +51,7 @@ def html_pages(
         resp = resp.where(F.col("url").rlike(DETAIL_PATH))
     resp = resp.select(*KEY_COLUMNS, "body")
     resp = remap_crawls(resp, crawl_map)
-    layouts = profiles if profiles is not None else small(read_profiles(spark, base).select("source", "layout"))
-    layouts = F.broadcast(layouts.select("source", "layout"))
+    layouts = (profiles if profiles is not None else read_profiles(spark, base)).select("source", "layout")
     parsed = parse_pages(spread(resp).join(layouts, "source", "left"))
     return latest_per_url(parsed) if latest else parsed.dropDuplicates(["response_id"])
 
@@ -92,20 +74,21 @@ def index_cards(pages: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges of index pages: each card's first link (``detail``, pos = card pos) and every
-    ``a.next`` anchor (``next``, pos = -1), made canonical against the page URL."""
+    ``a.next`` anchor (``next``, pos = -1), made canonical against the page URL.
+    ``page_at`` is when the page was fetched."""
     index = pages.where(F.col("is_index"))
     detail = index.select(
-        "source", "crawl_id", F.col("url").alias("src_url"), F.explode("cards").alias("card")
+        "source", "crawl_id", F.col("url").alias("src_url"), F.col("fetched_at").alias("page_at"), F.explode("cards").alias("card")
     ).select(
-        "source", "crawl_id", "src_url",
+        "source", "crawl_id", "src_url", "page_at",
         canonical_url(F.col("src_url"), F.col("card.link")).alias("dst_url"),
         F.lit("detail").alias("kind"),
         F.col("card.pos").alias("pos"),
     ).where(F.col("dst_url").isNotNull())
     nxt = index.select(
-        "source", "crawl_id", F.col("url").alias("src_url"), F.explode("next_hrefs").alias("href")
+        "source", "crawl_id", F.col("url").alias("src_url"), F.col("fetched_at").alias("page_at"), F.explode("next_hrefs").alias("href")
     ).select(
-        "source", "crawl_id", "src_url",
+        "source", "crawl_id", "src_url", "page_at",
         canonical_url(F.col("src_url"), F.col("href")).alias("dst_url"),
         F.lit("next").alias("kind"),
         F.lit(-1).alias("pos"),
@@ -115,24 +98,22 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def filter_domains(links: DataFrame, profiles: DataFrame) -> DataFrame:
     """Links whose host is an allowed domain of their source or a subdomain of one."""
-    domains = F.broadcast(profiles.select("source", "allowed_domains"))
+    domains = profiles.select("source", "allowed_domains")
     joined = links.join(domains, "source", "inner")
     return joined.where(host_allowed(url_host(F.col("dst_url")), F.col("allowed_domains"))).drop(
         "allowed_domains"
     )
 
 
-def distinct_requests(detail_links: DataFrame, pages: DataFrame) -> DataFrame:
+def distinct_requests(detail_links: DataFrame) -> DataFrame:
     """Each detail URL once per crawl: first occurrence by the page's fetch time, then pos
     (ties: smaller page URL), with the count of all occurrences.
 
     ``min_by`` is a partial aggregate, so the shuffle carries one row per URL and map
     task, not every occurrence.
     """
-    fetched = pages.select("crawl_id", F.col("url").alias("src_url"), F.col("fetched_at").alias("page_at"))
-    occ = detail_links.join(fetched, ["crawl_id", "src_url"], "left")
     order = F.struct(F.col("page_at"), F.col("pos"), F.col("src_url"))
-    return occ.groupBy("source", "crawl_id", F.col("dst_url").alias("url")).agg(
+    return detail_links.groupBy("source", "crawl_id", F.col("dst_url").alias("url")).agg(
         F.min_by(F.struct("src_url", "pos"), order).alias("first"),
         F.count(F.lit(1)).alias("n_links"),
     ).select(
@@ -165,8 +146,7 @@ def uncached_links(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     narrow = responses.select(
         "crawl_id", "url", "response_id", "fetched_at", "http_status",
-        (F.col("http_status").between(200, 299) & F.col("body").isNotNull()
-         & (F.length(ustrip(F.col("body"))) > 0)).alias("ok"),
+        (F.col("http_status").between(200, 299) & F.coalesce(F.col("body").rlike(NOT_BLANK), F.lit(False))).alias("ok"),
     )
     per_url = narrow.groupBy("crawl_id", "url").agg(
         F.max(F.col("ok").cast("int")).alias("any_ok"),

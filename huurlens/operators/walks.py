@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from huurlens.functions.text import is_rented
 from huurlens.functions.urls import canonical_url, page_param
-from huurlens.operators.pages import small
 from huurlens.session import cut_lineage
 
 # How the next index page is found on a page.
@@ -59,9 +58,7 @@ def walk_next_links(pages: DataFrame, starts: DataFrame, rule: str | Column = "n
 
     The walk is a recursive CTE: one level per page of depth, each level a join of
     the open walks with the narrow edge table.  The edge table is checkpointed first
-    so no level re-reads or re-parses pages, and when it has at most
-    ``BROADCAST_ROW_LIMIT`` rows it is held as a broadcast local table, so each level
-    is an in-memory hash join instead of a scan and a shuffle.
+    so no level re-reads or re-parses pages, and Spark knows its size when it chooses a join.
     """
     spark = pages.sparkSession
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
@@ -70,7 +67,7 @@ def walk_next_links(pages: DataFrame, starts: DataFrame, rule: str | Column = "n
         "source", "crawl_id", "url", "response_id",
         canonical_url(F.col("url"), next_href(rule)).alias("next_url"),
     )
-    edges = small(cut_lineage(edges, "edges"))
+    edges = cut_lineage(edges, "edges")
     return spark.sql(_WALK_SQL, starts=starts.select("source", "crawl_id", "url"), edges=edges)
 
 
@@ -80,14 +77,14 @@ def walk_page_range(pages: DataFrame, totals: DataFrame) -> DataFrame:
     ``totals``: source, crawl_id, start_url, total_pages.  A missing or non-positive
     total gives no pages.
     """
-    wanted = totals.where(F.col("total_pages") >= 1).select(
-        "source", "crawl_id", "start_url", F.explode(F.sequence(F.lit(1), F.col("total_pages"))).alias("page_no")
-    ).withColumn("url", F.concat(F.col("start_url"), F.lit("?_paged="), F.col("page_no").cast("string")))
-    stored = pages.select("crawl_id", "url", "response_id")
-    joined = wanted.join(stored, ["crawl_id", "url"], "left")
-    w = Window.partitionBy("crawl_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
-    gap = F.max(F.col("response_id").isNull().cast("int")).over(w)
-    return joined.withColumn("_gap", gap).where(F.col("_gap") == 0).select(
+    wanted = totals.where(F.col("total_pages") >= 1).select("source", "crawl_id", "start_url", "total_pages")
+    stored = pages.select(
+        "crawl_id", "url", "response_id", page_param(F.col("url")).alias("page_no"),
+        F.regexp_replace("url", r"\?_paged=[0-9]+$", "").alias("start_url"),
+    ).where(F.col("url") == F.concat("start_url", F.lit("?_paged="), F.col("page_no").cast("string")))
+    ranged = stored.join(wanted, ["crawl_id", "start_url"]).where(F.col("page_no").between(1, F.col("total_pages")))
+    w = Window.partitionBy("crawl_id", "start_url").orderBy("page_no")
+    return ranged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == F.col("page_no")).select(
         "source", "crawl_id", "page_no", "url", "response_id"
     )
 
@@ -170,14 +167,6 @@ def stop_at_rented_page(counts: DataFrame) -> DataFrame:
     ).drop("_stop")
 
 
-def stop_at_empty_page(walked: DataFrame, n_cards: Column) -> DataFrame:
-    """Per crawl, keep pages before the first page without cards."""
-    w = Window.partitionBy("crawl_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, 0)
-    return walked.withColumn("_stop", F.max((n_cards == 0).cast("int")).over(w)).where(
-        F.col("_stop") == 0
-    ).drop("_stop")
-
-
 def zip_link_status(pages: DataFrame) -> DataFrame:
     """The i-th card link of a page paired with the i-th badge of the page (two lists)."""
     index = pages.where(F.col("is_index")).select(

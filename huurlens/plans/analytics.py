@@ -239,7 +239,7 @@ def link_reachability(spark: SparkSession, base: str, max_rounds: int | None = N
     for experiments).
     """
     pages = cut_lineage(page_ops.html_pages(spark, base, latest=False, only="index"), "pages")
-    profiles = page_ops.small(read_profiles(spark, base).select("source", "allowed_domains"))
+    profiles = read_profiles(spark, base)
     links = page_ops.filter_domains(page_ops.page_links(pages), profiles)
     nodes = usable(scan_responses(spark, base)).select("crawl_id", "url").distinct()
     edges = links.select("crawl_id", F.col("src_url").alias("url"), F.col("dst_url").alias("dst")).distinct()

@@ -11,8 +11,9 @@ from huurlens.plans.feedsites import FEED_JOBS
 from huurlens.plans.profiles import HTML_SITES, TYPED_SITES
 from huurlens.plans.sites import SiteOutput, html_site_job
 from huurlens.schema import LISTING_COLUMNS, LISTING_SCHEMA, REJECT_SCHEMA, conform
-from huurlens.session import cut_lineage
+from huurlens.session import cut_lineage, work_dir
 from huurlens.sources.responses import read_profiles, read_table
+from huurlens.sources.sinks import overwrite_source, write_listings
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,8 +38,9 @@ def site_job(spark: SparkSession, base: str, sources: Sequence[str], crawl_map:
     return SiteOutput(listings.select(*LISTING_COLUMNS), rejects)
 
 
-def site_listings(spark: SparkSession, base: str, source: str) -> DataFrame:
-    return site_job(spark, base, [source]).listings
+def site_listings(spark: SparkSession, base: str, source: str, output: str | None = None) -> DataFrame:
+    """Listings of one site; they and its rejects are written to ``output`` or a new folder."""
+    return write_site_output(site_job(spark, base, [source]), output or work_dir(spark, "site"), [source])
 
 
 def all_sites(spark: SparkSession, base: str, crawl_map: DataFrame | None = None) -> SiteOutput:
@@ -46,23 +48,29 @@ def all_sites(spark: SparkSession, base: str, crawl_map: DataFrame | None = None
     return site_job(spark, base, list(TYPED_SITES), crawl_map)
 
 
-def all_sites_listings(spark: SparkSession, base: str) -> DataFrame:
-    return all_sites(spark, base).listings
+def all_sites_listings(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Listings of every site; they and the rejects are written to ``output`` or a new folder."""
+    return write_site_output(all_sites(spark, base), output or work_dir(spark, "sites"), TYPED_SITES)
 
 
 def listing_rejects(spark: SparkSession, base: str) -> DataFrame:
     return all_sites(spark, base).rejects
 
 
-def write_site_output(out: SiteOutput, path: str, mode: str = "overwrite") -> None:
-    """Listings partitioned by source (``path/listings``) and rejects (``path/rejects``).
+def write_site_output(out: SiteOutput, path: str, sources: Sequence[str]) -> DataFrame:
+    """Write listings (``path/listings``) and rejects (``path/rejects``) by source; return the listings.
 
-    Overwrite is dynamic: a rerun replaces only the partitions of the sources it holds.
+    The output of every source in ``sources`` is replaced, also when it has no rows this
+    time; other sources' output stays.
     """
-    spark = out.listings.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out.listings.write.mode(mode).partitionBy("source").parquet(f"{path}/listings")
-    out.rejects.write.mode(mode).partitionBy("source").parquet(f"{path}/rejects")
+    listings, rejects = cut_lineage(out.listings, "listings"), cut_lineage(out.rejects, "rejects")
+    for rows, target in ((listings, f"{path}/listings"), (rejects, f"{path}/rejects")):
+        write_listings(rows, target)
+        present = {r["source"] for r in rows.select("source").distinct().collect()}
+        for source in sources:
+            if source not in present:
+                overwrite_source(rows, target, source)
+    return listings
 
 
 def run_site_profile(
@@ -74,8 +82,8 @@ def run_site_profile(
 ) -> DataFrame:
     """Run one named site profile, then each post-processing step in order.
 
-    An unknown source fails before any response is read.  With ``output`` the
-    listings (after the steps) and rejects of that source are written.
+    An unknown source fails before any response is read.  The listings (after the steps)
+    and rejects of that source are written to ``output``, or to a new folder when none is given.
     """
     if source not in TYPED_SITES:
         raise ValueError(f"unknown site profile {source!r}")
@@ -86,14 +94,12 @@ def run_site_profile(
     listings = out.listings
     for step in steps:
         listings = step(listings)
-    if output:
-        write_site_output(SiteOutput(listings, out.rejects), output)
-    return listings
+    return write_site_output(SiteOutput(listings, out.rejects), output or work_dir(spark, "site"), [source])
 
 
 _POOL_SQL = """
 WITH RECURSIVE pool (crawl_id, pool_id, path) AS (
-  SELECT crawl_id, crawl_id, array(crawl_id) FROM {crawls} WHERE outcome = 'stopped'
+  SELECT crawl_id, crawl_id, array(crawl_id) FROM {heads}
   UNION ALL
   SELECT c.crawl_id, p.pool_id, concat(p.path, array(c.crawl_id))
   FROM {crawls} c JOIN pool p ON c.resumes = p.crawl_id
@@ -104,14 +110,20 @@ SELECT crawl_id, pool_id FROM pool
 
 
 def resume_pools(crawls: DataFrame) -> DataFrame:
-    """crawl_id → pool_id for stopped crawls and the runs that resume them, chains followed
-    (a recursive CTE over the crawl log; a cycle in ``resumes`` ends its chain).
+    """crawl_id → pool_id for stopped crawls and the runs that resume them, chains followed.
+
+    A chain starts at a stopped crawl that some run resumes and that resumes no crawl of the
+    log itself; crawls that resume each other in a circle form no pool.
 
     The result is materialised once, so later joins and size checks read a small table.
     """
     spark = crawls.sparkSession
     spark.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
-    pools = spark.sql(_POOL_SQL, crawls=crawls.select("crawl_id", "outcome", "resumes"))
+    log = crawls.select("crawl_id", "outcome", "resumes").distinct()
+    resumed = log.select(F.col("resumes").alias("crawl_id")).distinct()
+    later = log.join(log.select(F.col("crawl_id").alias("resumes")), "resumes", "left_semi").select("crawl_id")
+    heads = log.where("outcome = 'stopped'").join(resumed, "crawl_id", "left_semi").join(later, "crawl_id", "left_anti")
+    pools = spark.sql(_POOL_SQL, crawls=log, heads=heads.select("crawl_id"))
     return cut_lineage(pools.dropDuplicates(["crawl_id"]), "pools")
 
 

@@ -42,7 +42,7 @@ from huurlens.functions.text import (
     ustrip,
 )
 from huurlens.functions.urls import canonical_url, gallery_urls, host_allowed, url_host
-from huurlens.operators.pages import html_pages, index_cards, remap_crawls, small
+from huurlens.operators.pages import html_pages, index_cards, remap_crawls
 from huurlens.operators.walks import (
     page_status_counts,
     stop_at_rented_page,
@@ -69,9 +69,9 @@ def _rules(spark: SparkSession) -> DataFrame:
 
 
 def site_config(spark: SparkSession, base: str, sources) -> DataFrame:
-    """``site_profiles`` rows of ``sources`` with their rules, as a small local table."""
-    prof = small(read_profiles(spark, base).where(F.col("source").isin(list(sources))))
-    return F.broadcast(prof.join(F.broadcast(_rules(spark)), "source", "left"))
+    """``site_profiles`` rows of ``sources`` with their rules, written once so that Spark knows their size."""
+    prof = read_profiles(spark, base).where(F.col("source").isin(list(sources)))
+    return cut_lineage(prof.join(_rules(spark), "source", "left"), "site-config")
 
 
 def with_clean_pairs(df: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def walked_pages(
         )
     if by_mode.get("next_walk"):
         srcs = by_mode["next_walk"]
-        rules = F.broadcast(profiles.select("source", "next_rule"))
+        rules = profiles.select("source", "next_rule")
         walk_pages = index.where(F.col("source").isin(srcs)).join(rules, "source")
         parts.append(walk_next_links(walk_pages, starts.where(F.col("source").isin(srcs)), F.col("next_rule")))
     if by_mode.get("page_range"):
@@ -163,7 +163,7 @@ def walked_pages(
         walked = walked.unionByName(p)
 
     cards = index_cards(pages)
-    stop = F.broadcast(profiles.select("source", "stop_rule"))
+    stop = profiles.select("source", "stop_rule")
     counts = page_status_counts(
         walked.join(stop, "source"), cards, exact_rented=F.col("stop_rule") == "all_rented_exact"
     )
@@ -186,7 +186,7 @@ def followed_links(pages: DataFrame, walked: DataFrame, profiles: DataFrame) ->
     ``AVAILABLE``; other sites follow every card and decide on the detail page.
     """
     cards = index_cards(pages).join(walked.select("response_id", "page_no"), "response_id")
-    prof = F.broadcast(profiles.select("source", "status_at", "allowed_domains"))
+    prof = profiles.select("source", "status_at", "allowed_domains")
     cards = cards.join(prof, "source")
     keep = (
         F.when(F.col("status_at") == "card", ~is_rented(F.col("status_raw")))
@@ -314,6 +314,6 @@ def html_site_job(
     links = followed_links(pages, walked, profiles)
     detail = pages.select(*DETAIL_COLUMNS)
     joined = links.join(detail, ["crawl_id", "url"], "inner").join(
-        F.broadcast(profiles.select(*CONFIG_COLUMNS)), "source"
+        profiles.select(*CONFIG_COLUMNS), "source"
     )
     return detail_listings(joined, sources)

@@ -65,7 +65,7 @@ def embedded_page_count(spark: SparkSession, base: str, source: str = "torenvast
     """The page total and page size a site embeds in ``window.LISTING_STATE`` on its start page."""
     starts = read_start_urls(spark, base).where(F.col("source") == source).select("url").distinct()
     resp = usable(scan_responses(spark, base).where(F.col("source") == source))
-    start_pages = resp.join(F.broadcast(page_ops.small(starts)), "url", "left_semi").dropDuplicates(["response_id"])
+    start_pages = resp.join(starts, "url", "left_semi").dropDuplicates(["response_id"])
     state = embedded_state(F.col("body"))
     return start_pages.select(
         "response_id", "crawl_id",
@@ -88,19 +88,19 @@ def index_cards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_links(spark: SparkSession, base: str) -> DataFrame:
-    return page_ops.page_links(_pages_once(spark, base, only="index"))
+    return page_ops.page_links(_pages_once(spark, base, only="index")).drop("page_at")
 
 
 def filter_domains(spark: SparkSession, base: str) -> DataFrame:
-    profiles = page_ops.small(read_profiles(spark, base).select("source", "allowed_domains"))
+    profiles = read_profiles(spark, base)
     return page_ops.filter_domains(page_links(spark, base), profiles)
 
 
 def _distinct_requests(spark: SparkSession, base: str) -> DataFrame:
     pages = _pages_once(spark, base, only="index")
-    profiles = page_ops.small(read_profiles(spark, base).select("source", "allowed_domains"))
+    profiles = read_profiles(spark, base)
     links = page_ops.filter_domains(page_ops.page_links(pages), profiles).where(F.col("kind") == "detail")
-    return page_ops.distinct_requests(links, pages)
+    return page_ops.distinct_requests(links)
 
 
 def distinct_requests(spark: SparkSession, base: str) -> DataFrame:

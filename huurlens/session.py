@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -60,18 +59,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Later plans start from these files: a lost executor recomputes nothing before
     this point, iterative jobs keep short plans, and readers still get column
-    pruning and filter pushdown (which RDD checkpoints lose).  Without a configured
-    checkpoint folder the frame is persisted instead.
+    pruning and filter pushdown (which RDD checkpoints lose).
     """
-    spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark)
-    if base:
-        path = os.path.join(base, "huurlens-tables", f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("error").parquet(path)
-        return spark.read.parquet(path)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:

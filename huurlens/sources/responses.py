@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huurlens.functions.text import ustrip
 from huurlens.schema import TABLE_SCHEMAS
 
+NOT_BLANK = r"(?U)\S"  # one character that is no Unicode white space; the search stops there
+
 
 def table_path(base: str, name: str) -> str:
     """``base/name.parquet`` when ``base`` is a folder of tables, else ``base`` itself."""
@@ -55,15 +56,14 @@ def usable(responses: DataFrame) -> DataFrame:
     """2xx responses with a non-blank body."""
     return responses.where(
         F.col("http_status").between(200, 299)
-        & F.col("body").isNotNull()
-        & (F.length(ustrip(F.col("body"))) > 0)
+        & F.col("body").rlike(NOT_BLANK)
     )
 
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``page_kind`` (``feed`` for JSON bodies, else ``html``) and a quarantine ``reason``
     (null when the response is usable)."""
-    body_blank = F.col("body").isNull() | (F.length(ustrip(F.col("body"))) == 0)
+    body_blank = ~F.coalesce(F.col("body").rlike(NOT_BLANK), F.lit(False))
     bad_json = is_json() & F.try_parse_json(F.col("body")).isNull()
     reason = (
         F.when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)),

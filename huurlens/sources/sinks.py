@@ -49,14 +49,15 @@ def sink_csv(listings: DataFrame, path: str) -> None:
     """CSV per source with a header, columns in ascending name order, photos joined by ';'.
 
     Fields holding commas, quotes or newlines are quoted, quotes doubled; null is an
-    empty field.
+    empty field and empty text a pair of quotes, so that both come back as they were.
     """
-    text = as_text(listings)
+    text = as_text(listings).withColumn("photos", F.nullif("photos", F.lit("")))  # an empty list is an empty field
     ordered = [c for c in TEXT_COLUMNS if c != "source"] + ["source"]
     (
         text.select(*ordered).write.mode("overwrite")
         .option("header", True).option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("encoding", "UTF-8")
+        .option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .partitionBy("source").csv(path)
     )
 
@@ -65,7 +66,7 @@ def read_csv_listings(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TEXT_COLUMNS if c != "source"])
     df = (
         spark.read.schema(schema).option("header", True).option("multiLine", True)
-        .option("quote", '"').option("escape", '"').csv(path)
+        .option("quote", '"').option("escape", '"').option("nullValue", "\0").csv(path)
     )
     return df.select(*LISTING_COLUMNS)
 
@@ -88,9 +89,7 @@ def read_xml_listings(spark: SparkSession, path: str) -> DataFrame:
 def write_listings(listings: DataFrame, path: str) -> None:
     """Listings as Parquet partitioned by source; an overwrite replaces only the sources
     present in ``listings`` (dynamic partition overwrite)."""
-    spark = listings.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    listings.write.mode("overwrite").partitionBy("source").parquet(path)
+    listings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(path)
 
 
 def overwrite_source(listings: DataFrame, path: str, source: str) -> None:

@@ -131,3 +131,11 @@ def test_merge_keeps_first_seen_and_is_idempotent(spark, tmp_path):
     assert got["https://a.example/w/1"].status == "available" and got["https://a.example/w/1"].last_crawl_id == "c2"
     assert got["https://a.example/w/2"].first_seen == dt.datetime(2024, 3, 1)
     assert got["https://a.example/w/9"].last_crawl_id == "old-1"
+
+
+def test_csv_tells_empty_text_from_null(spark, tmp_path):
+    rows = [_listing("a", "c", "u1", streetnr="", description=""), _listing("a", "c", "u2", description=" \n x ")]
+    df = spark.createDataFrame([tuple(r[c] for c in LISTING_COLUMNS) if isinstance(r, dict) else r for r in rows], LISTING_SCHEMA)
+    sinks.sink_csv(df, str(tmp_path / "csv"))
+    got = {r.url: (r.streetnr, r.description) for r in sinks.read_csv_listings(spark, str(tmp_path / "csv")).collect()}
+    assert got == {"u1": ("", ""), "u2": (None, " \n x ")}

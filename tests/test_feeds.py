@@ -68,3 +68,13 @@ def test_filter_spec_and_window(spark):
     assert [(r.row_no, r.page_no, r.pos) for r in window] == [(1, 0, 0), (2, 0, 1), (3, 1, 0)]
     only_first = feeds.feed_window(recs, 0, 2, 1).count()
     assert only_first == 2
+
+
+def test_bad_number_in_costs_and_coordinates(spark):
+    body = json.dumps([
+        {"id": 1, "forsale_service_costs": "n.v.t."}, {"id": 2, "data": {"locality": {"lng": "onbekend"}}},
+        {"id": 3, "forsale_service_costs": "50", "lat": "52.1"}, {"id": 4, "forsale_service_costs": 0},
+    ])
+    records = feeds.feed_records(_responses(spark, [("https://a.example/root", body)]))
+    got = {r.record_id: r.bad_number for r in feeds.feed_values_typed(records).collect()}
+    assert got == {"1": True, "2": True, "3": False, "4": False}

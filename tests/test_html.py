@@ -88,3 +88,25 @@ def test_deep_nesting_does_not_recurse():
     body = "<div>" * 5000 + "x"
     root = parse_html(body)
     assert root.text() == "x"
+
+
+def test_stray_quotes_take_linear_time():
+    """Made-up broken markup: quotes that never pair up, over a whole page."""
+    import time
+
+    for tag in ('<a ">" ', '<a href="x> ', "<a '", '<a "b\'>', "<b"):
+        body = '<div class="price">5</div>' + tag * (300_000 // len(tag)) + '"'
+        start = time.monotonic()
+        assert parse_html(body).find(lambda e: "price" in e.classes).text() == "5"
+        assert time.monotonic() - start < 3, tag
+
+
+def test_tag_with_unpaired_quote_ends_at_next_bracket():
+    root = parse_html('<p title="a > b">one</p><p class="x>two</p><i>three</i>')
+    assert [e.tag for e in root.elements()] == ["p", "p", "i"]
+    assert root.text() == "onetwothree"
+
+
+def test_unclosed_comment_and_tail():
+    assert parse_html("<b>a</b> tail <!-- never <i>closed</i>").text() == "a tail "
+    assert parse_html("<b>a</b> 1 < 2 &amp; 3").text() == "a 1 < 2 & 3"

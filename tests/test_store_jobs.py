@@ -6,7 +6,7 @@ import os
 import pytest
 
 from huurlens.plans import analytics, store, walkjobs
-from huurlens.schema import RESPONSES_SCHEMA, SITE_PROFILES_SCHEMA, START_URLS_SCHEMA
+from huurlens.schema import LISTING_SCHEMA, RESPONSES_SCHEMA, SITE_PROFILES_SCHEMA, START_URLS_SCHEMA
 
 HOST = "https://www.s.example"
 
@@ -73,7 +73,7 @@ def test_reachability_hops(spark, base):
 
 
 def test_one_index_site_job(spark, tmp_path):
-    from huurlens.plans.catalog import site_job
+    from huurlens.plans.catalog import run_site_profile, site_job
 
     root = str(tmp_path)
     host = "https://www.zw.example"
@@ -103,6 +103,11 @@ def test_one_index_site_job(spark, tmp_path):
     spark.createDataFrame([("zonnewijk", "z1", f"{host}/aanbod/")], START_URLS_SCHEMA).write.parquet(
         os.path.join(root, "start_urls.parquet")
     )
+    output = str(tmp_path / "output")
+    assert run_site_profile(spark, root, "zonnewijk", output=output).count() == 1
+    assert spark.read.parquet(f"{output}/rejects").count() == 1
+    run_site_profile(spark, root, "zonnewijk", steps=[lambda rows: rows.where("price > 9000")], output=output)
+    assert spark.read.schema(LISTING_SCHEMA).parquet(f"{output}/listings").count() == 0  # an empty rerun clears old rows
     out = site_job(spark, root, ["zonnewijk"])
     listings = out.listings.collect()
     assert [r.url for r in listings] == [f"{host}/woning/a/"]
@@ -114,3 +119,33 @@ def test_one_index_site_job(spark, tmp_path):
     assert (a.status, a.countryid) == ("available", 1)
     rejects = out.rejects.collect()
     assert [(r.url, r.reasons) for r in rejects] == [(f"{host}/woning/n/", ["missing title"])]
+
+
+def test_page_captured_twice_counts_each_link_once_per_capture(spark):
+    from huurlens.operators.pages import distinct_requests
+
+    links = spark.createDataFrame(
+        [("s", "c", "p", dt.datetime(2024, 1, day), "d", "detail", 3) for day in (1, 2)],
+        "source string, crawl_id string, src_url string, page_at timestamp, dst_url string, kind string, pos int",
+    )
+    assert [(r.url, r.first_pos, r.n_links) for r in distinct_requests(links).collect()] == [("d", 3, 2)]
+
+
+def test_resume_chain_is_one_pool(spark):
+    from huurlens.plans.catalog import resume_pools
+
+    crawls = spark.createDataFrame(
+        [("a", "stopped", None), ("b", "stopped", "a"), ("c", "finished", "b"), ("alone", "stopped", None),
+         ("x", "stopped", "y"), ("y", "stopped", "x"), ("done", "finished", None)],
+        "crawl_id string, outcome string, resumes string",
+    )
+    assert {(r.crawl_id, r.pool_id) for r in resume_pools(crawls).collect()} == {("a", "a"), ("b", "a"), ("c", "a")}
+
+
+def test_page_range_trusts_no_total(spark):
+    from huurlens.operators.walks import walk_page_range
+
+    pages = spark.createDataFrame([("c", f"u?_paged={n}", n) for n in (1, 2, 4)] + [("c", "u?_paged=03", 9)],
+                                  "crawl_id string, url string, response_id long")
+    totals = spark.createDataFrame([("s", "c", "u", 2_000_000_000)], "source string, crawl_id string, start_url string, total_pages int")
+    assert sorted(r.page_no for r in walk_page_range(pages, totals).collect()) == [1, 2]
