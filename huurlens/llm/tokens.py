@@ -25,6 +25,7 @@ COVERED = 0.99  # share of a block's ids that its width must fit
 END = 2  # id after each document
 CACHE = 1_000_000  # words whose ids a task remembers
 SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # end a word's letters for this tokenizer
+PART = 2048  # texts in a segment at most, which bounds what a task holds to write or read one
 TEXTS = 512  # texts that are split into words at a time
 SPAN = 256  # blocks whose bits are spread out at a time, which takes 16 bytes or more for each id
 FILE = "word_bpe_49k.json"
@@ -189,7 +190,8 @@ def write_tokens(docs: DataFrame, output: str, tokenizer: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for segment, batch in enumerate(b for b in batches if b.num_rows):
+        parts = (b.slice(at, PART) for b in batches for at in range(0, b.num_rows, PART))
+        for segment, batch in enumerate(parts):
             ids, lengths = encoder.encode(batch.column("text").to_pylist())
             payload, starts = pack(ids)
             yield pa.RecordBatch.from_pydict({
