@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 BLOCK = 1024  # ids
 COVERED = 0.99  # share of a block's ids that its width must fit
 END = 2  # id after each document
-CACHE = 1_000_000  # words whose ids a task remembers
+CACHE = 500_000  # words whose ids a task remembers
 SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # end a word's letters for this tokenizer
 PART = 2048  # texts in a segment at most, which bounds what a task holds to write or read one
 TEXTS = 512  # texts that are split into words at a time
+RUN = 256  # new words that the tokenizer gets at a time
 SPAN = 256  # blocks whose bits are spread out at a time, which takes 16 bytes or more for each id
 FILE = "word_bpe_49k.json"
 SEGMENT = "shard int, segment int, n_tokens long, payload binary, block_starts binary, doc_ids array<long>, lengths array<long>"
@@ -113,7 +114,10 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_file(path)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a piece
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -126,26 +130,41 @@ class WordEncoder:
 
     def _learn(self) -> None:
         """Add the ids of new words; letters and the signs behind them are words of their own here."""
-        joined, simple = [], []
+        joined, letters, mixed = [], [], []
         for word in self.places.fresh:  # grows while stems are looked up
             text = word.decode("utf-8")
             stem = text.rstrip(SIGNS)
             if 0 < len(stem) < len(text) and stem.isalpha():
                 joined.append((self.places[word], self.places[stem.encode()], self.places[text[len(stem) :].encode()]))
             else:
-                simple.append((self.places[word], text))
+                (letters if text.isalpha() else mixed).append((self.places[word], text))
         self.places.fresh.clear()
         while len(self.places) > len(self.starts):
             self.starts, self.sizes = np.append(self.starts, self.starts), np.append(self.sizes, self.sizes)
-        for first in range(0, len(simple), 4096):
-            places, part = zip(*simple[first : first + 4096])
-            coded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            self._add(np.array(places), np.array(coded.ids), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(part)))
+        for words in (letters, mixed):
+            for first in range(0, len(words), RUN):
+                places, part = zip(*words[first : first + RUN])
+                self._add(np.array(places), *(self._letter_ids(part) if words is letters else self._word_ids(part)))
         if joined:
             whole, stems, tails = np.array(joined).T
             both = np.stack([stems, tails], axis=1).ravel()
             self._add(whole, self._gather(both), self.sizes[both].reshape(-1, 2).sum(1))
 
+    def _letter_ids(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of letters in a row, and how many each has.
+
+        Such a word is one piece, so the ids of all words together tell where each ends.  A few
+        letters are taken apart by the tokenizer; there are more pieces than words then.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(self.last[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._word_ids(words)
+
+    def _word_ids(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any words in a row, and how many each has."""
+        coded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(coded.ids, np.int64), np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))
+
     def _add(self, places: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         while self.used + len(ids) > len(self.ids):
             self.ids = np.append(self.ids, np.empty_like(self.ids))

@@ -41,6 +41,13 @@ def test_ids_equal_those_of_whole_texts(encoder):
     assert lengths.tolist() == [len(whole(encoder, t)) for t in ODD * 2]
 
 
+def test_words_of_letters_keep_their_ids(encoder):
+    words = [a + b + c for a in ("q", "éé", "ß", "日", "İ", "क़", "ﬁ", "Ω") for b in ("stra", "ñ", "ǆ", "ʰ") for c in ("x", "ᾳ", "ung")]
+    for text in (" ".join(words), " ".join(w for w in words if "İ" not in w and "क़" not in w)):
+        encoder.forget()
+        assert encoder.encode([text])[0].tolist() == whole(encoder, text)
+
+
 def test_files_hold_the_corpus_in_order(spark, documents, encoder, tmp_path):
     docs = [((i * 7919) % 1000, f"{t or ''} {i}" if i > 9 else t) for i, t in enumerate(ODD * 30)]
     docs += [(2000, "word " * 30_000), (5, "again"), (5, "again")]
