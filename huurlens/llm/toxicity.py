@@ -8,6 +8,7 @@ offending sentences are found without being labelled.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ SPARSITY = 1e-4  # pull of rare or useless weights towards zero
 TOXIC = 0.7  # score from which a document is toxic
 SENTENCE = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"\w+")
+STRETCH = 1 << 20  # words of the training texts that are summed at a time
 CACHE = 500_000  # words whose weight a task remembers
 
 
@@ -45,6 +47,14 @@ def noisy_or(scores: np.ndarray) -> float:
     return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
+def grouped_sum(groups: np.ndarray, values: np.ndarray, members: np.ndarray, n: int) -> np.ndarray:
+    """Sum of ``values[members]`` in each of ``n`` groups, a stretch at a time so that little is held."""
+    total = np.zeros(n)
+    for at in range(0, len(groups), STRETCH):
+        total += np.bincount(groups[at : at + STRETCH], values[members[at : at + STRETCH]], n)
+    return total
+
+
 def train(texts: list[str | None], toxic: list[int]) -> tuple[np.ndarray, float]:
     """Weights by bucket and the bias, from document labels alone.
 
@@ -54,27 +64,29 @@ def train(texts: list[str | None], toxic: list[int]) -> tuple[np.ndarray, float]
     weights, bias = np.zeros(BUCKETS), BIAS
     if len(set(toxic)) < 2:
         return weights, bias
-    cache: dict[str, list[int]] = {}
-    feats, sent_of, doc_of = [], [], []
+    cache: dict[str, array] = {}
+    feats, sent_of, doc_of = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):
         for words in sentences(text):
             for word in set(words):
-                found = cache.get(word) or cache.setdefault(word, word_features(word))
+                found = cache.get(word) or cache.setdefault(word, array("i", word_features(word)))
                 feats.extend(found)
                 sent_of.extend([len(doc_of)] * len(found))
             doc_of.append(d)
-    used, feat = np.unique(np.array(feats, np.int64), return_inverse=True)
-    sent, doc, label = np.array(sent_of), np.array(doc_of), np.array(toxic, bool)
-    keep = np.bincount(feat, label[doc[sent]], len(used))[feat] >= 3  # other features can't explain toxic documents
-    feat, sent = feat[keep], sent[keep]
+    cache.clear()
+    feat, sent, doc, label = np.array(feats), np.array(sent_of), np.array(doc_of), np.array(toxic, bool)
+    del feats, sent_of
+    telling = np.bincount(feat[label[doc][sent]], minlength=BUCKETS) >= 3  # other features can't explain toxic documents
+    keep, used = telling[feat], np.flatnonzero(telling)
+    feat, sent = (np.cumsum(telling, dtype=np.int32) - 1)[feat[keep]], sent[keep]
     w, seen = np.zeros(len(used)), np.full(len(used), 1e-6)
     balance = 1 / len(label)
     for _ in range(EPOCHS):
-        z = np.bincount(sent, w[feat], len(doc)) + bias
+        z = grouped_sum(sent, w, feat, len(doc)) + bias
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         any_toxic = -np.expm1(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(label)))
         pull = np.where(label, -(1 - any_toxic) / np.maximum(any_toxic, 1e-9), 1.0) * balance
-        slope = np.bincount(feat, (pull[doc] * p)[sent], len(used))
+        slope = grouped_sum(feat, pull[doc] * p, sent, len(used))
         seen += slope**2
         rate = 0.5 / np.sqrt(seen)
         w -= rate * slope
