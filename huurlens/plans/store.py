@@ -18,6 +18,7 @@ from huurlens.sources.responses import (
     scan_responses,
     usable,
 )
+from huurlens.session import work_dir
 
 RESPONSE_COLUMNS = [
     "response_id", "source", "crawl_id", "url", "final_url", "http_status", "content_type", "method",
@@ -39,10 +40,10 @@ def store_split(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_responses_job(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
-    """Usable responses with their page kind; with a path the quarantine is written there."""
+    """Usable responses with their page kind; the others are written to ``quarantine_path``
+    with a reason, or to a new folder under the checkpoint folder."""
     good, quarantine = store_split(spark, base)
-    if quarantine_path:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "quarantine"))
     return good
 
 

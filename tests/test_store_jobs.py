@@ -7,6 +7,7 @@ import pytest
 
 from huurlens.plans import analytics, store, walkjobs
 from huurlens.schema import LISTING_SCHEMA, RESPONSES_SCHEMA, SITE_PROFILES_SCHEMA, START_URLS_SCHEMA
+from huurlens.session import work_dir
 
 HOST = "https://www.s.example"
 
@@ -149,3 +150,13 @@ def test_page_range_trusts_no_total(spark):
                                   "crawl_id string, url string, response_id long")
     totals = spark.createDataFrame([("s", "c", "u", 2_000_000_000)], "source string, crawl_id string, start_url string, total_pages int")
     assert sorted(r.page_no for r in walk_page_range(pages, totals).collect()) == [1, 2]
+
+
+def test_unusable_responses_are_written_by_default(spark, base):
+    folder = os.path.dirname(work_dir(spark, "any"))
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    usable = {r.response_id for r in store.scan_responses_job(spark, base).select("response_id").collect()}
+    (written,) = (d for d in set(os.listdir(folder)) - before if d.startswith("quarantine-"))
+    rows = spark.read.parquet(os.path.join(folder, written)).collect()
+    assert usable == {1, 2, 3, 4}
+    assert [(r.response_id, r.http_status) for r in rows] == [(99, 503)] and rows[0].reason
