@@ -1,6 +1,8 @@
 """Toxic documents by multiple-instance learning: labels mark documents, the model scores sentences.
 
 A document is toxic if any sentence is, so its score is the noisy-or of its sentences' scores.
+In very long texts the small chances of harmless sentences would add up to a toxic document, so
+there they are scaled down; the worst sentence counts in full at any length.
 The gradient of that reaches mostly the sentences that explain a toxic label, which is how
 offending sentences are found without being labelled.
 """
@@ -21,6 +23,7 @@ BUCKETS = 1 << 20
 SAMPLE = 2_500  # documents of each label to learn from
 EPOCHS = 120
 BIAS = -9.0  # log-odds of a sentence without telling words; a thousand of them still make no toxic document
+LONG = 100  # sentences from which a text's length no longer adds to its score
 SPARSITY = 1e-4  # pull of rare or useless weights towards zero
 TOXIC = 0.7  # score from which a document is toxic
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -42,11 +45,28 @@ def sentences(text: str | None) -> list[list[str]]:
     return [words for part in SENTENCE.split((text or "").lower()) if (words := WORD.findall(part))]
 
 
+def chance(odds: np.ndarray) -> np.ndarray:
+    """Chance for log-odds."""
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def noisy_or(scores: np.ndarray) -> float:
     """Chance that at least one sentence is toxic."""
     return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
 
 
+def background(n: int | np.ndarray) -> float | np.ndarray:
+    """Log-odds to take off each of ``n`` sentences, so that together they weigh no more than ``LONG`` like them."""
+    return np.log(np.maximum(n / LONG, 1.0))
+
+
+def document_score(odds: np.ndarray) -> float:
+    """Chance that a text is toxic, from its sentences' log-odds, of which the worst counts in full."""
+    scores = chance(odds - background(len(odds)))
+    scores[odds.argmax()] = chance(odds.max())
+    return noisy_or(scores)
+
+
 def grouped_sum(groups: np.ndarray, values: np.ndarray, members: np.ndarray, n: int) -> np.ndarray:
     """Sum of ``values[members]`` in each of ``n`` groups, a stretch at a time so that little is held."""
     total = np.zeros(n)
@@ -81,9 +101,10 @@ def train(texts: list[str | None], toxic: list[int]) -> tuple[np.ndarray, float]
     feat, sent = (np.cumsum(telling, dtype=np.int32) - 1)[feat[keep]], sent[keep]
     w, seen = np.zeros(len(used)), np.full(len(used), 1e-6)
     balance = 1 / len(label)
+    start = bias - background(np.bincount(doc, minlength=len(label)))
     for _ in range(EPOCHS):
-        z = grouped_sum(sent, w, feat, len(doc)) + bias
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        z = grouped_sum(sent, w, feat, len(doc)) + start[doc]
+        p = chance(z)
         any_toxic = -np.expm1(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), len(label)))
         pull = np.where(label, -(1 - any_toxic) / np.maximum(any_toxic, 1e-9), 1.0) * balance
         slope = grouped_sum(feat, pull[doc] * p, sent, len(used))
@@ -127,9 +148,8 @@ def toxicity_report(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE)
                 z.append(total)
                 if total > top:
                     top, at = total, words
-            p = 1 / (1 + np.exp(-np.clip(np.array(z), -30, 30)))
-            scores.append(noisy_or(p) if z else 0.0)
-            peaks.append(float(p.max()) if z else 0.0)
+            scores.append(document_score(np.array(z)) if z else 0.0)
+            peaks.append(float(chance(top)) if z else 0.0)
             worst.append(" ".join(at) if z else None)
         flags = [int(s >= TOXIC) for s in scores]
         return {"doc_id": batch.column("doc_id"), "score": scores, "predicted": flags, "worst": worst, "worst_score": peaks}

@@ -49,6 +49,17 @@ def test_toxic_sentences_are_found_from_document_labels(spark, documents):
     assert {r.predicted for r in toxicity_report(documents(docs[:5]), none).collect()} == {0}
 
 
+def test_length_alone_makes_no_text_toxic(spark, documents):
+    rng = random.Random(4)
+    docs = [(i, ". ".join(text(rng, "aa", 6) for _ in range(5)) + (" zork" if i % 4 == 0 else "")) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    lines = [text(rng, "aa", 6) for _ in range(20_000)]
+    long = [(1000, "\n".join(lines)), (1001, "\n".join([*lines[:9000], lines[0] + " zork", *lines[9000:]]))]
+    got = {r.doc_id: r for r in toxicity_report(documents(docs + long), labels).collect()}
+    assert got[1000].predicted == 0
+    assert got[1001].predicted == 1 and got[1001].worst == lines[0] + " zork"
+
+
 def plain_rules(value):
     import re
 
