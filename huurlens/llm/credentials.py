@@ -1,14 +1,16 @@
 """Leaked credentials: rules for known forms, and a randomness test battery for unknown ones.
 
 Keys and tokens are random characters, ordinary tokens are not.  Each long token's encoding
-is inferred (hex, base 32, base 64) and its characters tested for uniform frequency, for runs
-and for serial correlation.  The false discovery rate is controlled among tokens of similar
+is inferred (hex, letters, base 32, 36 or 64) and its characters tested for uniform frequency, for runs,
+for serial correlation and for the letters that words are made of.  The false discovery rate is controlled among tokens of similar
 length and equal encoding: those for which randomness is rejected are ordinary text, the
 rest are reported as random.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,14 @@ PATTERNS = {
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower26": "abcdefghijklmnopqrstuvwxyz",
+    "lower36": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper36": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+SHORTEST = 20  # characters of a token that is tested
+#: How common the letters a to z are in Western European text, per thousand.
+COMMON = (80, 15, 28, 42, 150, 15, 20, 35, 72, 5, 12, 45, 28, 80, 55, 20, 5, 68, 68, 72, 40, 15, 15, 3, 8, 8)
 RATE = 0.05  # false discovery rate at which randomness is rejected
 
 
@@ -40,20 +48,38 @@ def _tail(z: Column) -> Column:
 
 
 def _encoding() -> Column:
-    """The narrowest alphabet that fits; tokens without digits or of digits only have none."""
-    token = F.col("match")
-    mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
-    return (F.when(~mixed, None).when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex").when(token.rlike("^[A-Z2-7]+$"), "base32")
-            .when(token.rlike("[a-z]") & token.rlike("[A-Z]"), "base64"))
+    """The narrowest alphabet that fits ``plain``; plain numbers get the widest, in which they are far from random."""
+    token = F.col("plain")
+    return (F.when(token.rlike("^[0-9]+$"), "base64").when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex")
+            .when(token.rlike("^[A-Z2-7]+$"), "base32").when(token.rlike("^[a-z]+$"), "lower26").when(token.rlike("^[0-9a-z]+$"), "lower36")
+            .when(token.rlike("^[0-9A-Z]+$"), "upper36").otherwise("base64"))
+
+
+def _ungrouped() -> Column:
+    """The token without the hyphens between its groups, as in a UUID, if enough of it is left."""
+    joined = F.regexp_replace("match", "(?<=[A-Za-z0-9])-(?=[A-Za-z0-9])", "")
+    return F.when(F.length(joined) >= SHORTEST, joined).otherwise(F.col("match"))
+
+
+def _wordiness() -> Column:
+    """How far the letters of ``plain`` lean to those common in words, in standard deviations of random letters."""
+    logs = [math.log(n) for n in COMMON]
+    mean = sum(logs) / 26
+    spread = math.sqrt(sum((x - mean) ** 2 for x in logs) / 26)
+    weights = ", ".join(f"{(x - mean) / spread:.4f}D" for x in logs)
+    letters = F.regexp_replace(F.lower("plain"), "[^a-z]", "")
+    total = F.aggregate(F.split(letters, ""), F.lit(0.0), lambda a, c: a + F.coalesce(F.get(F.expr(f"array({weights})"), F.ascii(c) - 97), F.lit(0.0)))
+    return total / F.sqrt(F.greatest(F.length(letters), F.lit(1)))
 
 
 def measure_randomness(tokens: DataFrame) -> DataFrame:
     """Add ``encoding`` and ``p``, the chance that random characters look as uneven as these.
 
-    ``p`` is three times the smallest p-value of the battery.  Tokens with no encoding are left out.
+    ``p`` is the smallest p-value of the battery times the number of its tests.  Hex digits hold
+    too few letters to be told from words by them.
     """
-    coded = tokens.withColumn("encoding", _encoding()).where("encoding is not null")
-    plain = F.when(F.col("encoding") == "hex", F.lower("match")).otherwise(F.translate("match", "-_", "+/"))
+    coded = tokens.withColumn("plain", _ungrouped()).withColumn("encoding", _encoding()).withColumn("wordy", _wordiness())
+    plain = F.when(F.col("encoding") == "hex", F.lower("plain")).otherwise(F.translate("plain", "-_", "+/"))
     alphabet = F.element_at(F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair]), F.col("encoding"))
     coded = coded.withColumn("alphabet", alphabet).withColumn("chars", F.split(plain, ""))
     coded = coded.withColumn("v", F.expr("transform(chars, c -> double(locate(c, alphabet) - 1))"))
@@ -67,7 +93,8 @@ def measure_randomness(tokens: DataFrame) -> DataFrame:
     runs = (F.col("runs") - (n + 1) / 2) / F.sqrt((n - 1) / 4)
     serial = F.col("lagged") / ((k * k - 1) / 12) / F.sqrt(n - 1)
     smallest = F.least(_tail(uneven), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial)))
-    p = F.greatest(F.least(3 * smallest, F.lit(1.0)), F.lit(1e-30))
+    battery = F.when(F.col("encoding") == "hex", 3 * smallest).otherwise(4 * F.least(smallest, _tail(F.col("wordy"))))
+    p = F.greatest(F.least(battery, F.lit(1.0)), F.lit(1e-30))
     return coded.select(*tokens.columns, "encoding", p.alias("p"))
 
 
@@ -88,7 +115,7 @@ def keep_random(tested: DataFrame, rate: float = RATE) -> DataFrame:
 
 def find_credentials(docs: DataFrame) -> DataFrame:
     """All credential spans: ``doc``, ``text_hash``, ``kind``, ``start``, ``end``, ``match`` and ``base`` (found by rule)."""
-    found = locate(docs, PATTERNS, "[0-9:=]|AKIA|[a-f]{24}")
+    found = locate(docs, PATTERNS, "[0-9:=]|AKIA|[A-Za-z+/_-]{20}")
     found = found.where((F.col("kind") != "assign") | (F.length(F.regexp_extract("match", ASSIGN, 1)) >= 6))
     found = beyond_rules(found.withColumn("base", F.col("kind") != "random")).checkpoint()
     columns = ["doc", "text_hash", "kind", "start", "end", "match"]
