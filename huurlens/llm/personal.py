@@ -49,8 +49,9 @@ def score_instances(seen: DataFrame) -> DataFrame:
     """Instances (``match``) that are no seeds, with the ``kind`` they are trusted to be and a ``score``.
 
     ``seen`` has a row per occurrence: ``match``, ``pattern`` and ``seed``, the kind or null.
-    A pattern's score for a kind is the mean score of its instances, an instance's the chance
-    that at least one of its patterns is right.  Seeds keep score 1.
+    A pattern's trust for a kind is the share of its instances that are seeds or that another
+    pattern vouches for; what a pattern says of an instance never comes back to itself.  An
+    instance's score is that of its best pattern.
     """
     edges = seen.groupBy("match", "pattern").agg(F.max("seed").alias("seed")).checkpoint()
     kinds = edges.where("seed is not null").groupBy("pattern", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds"))
@@ -58,13 +59,14 @@ def score_instances(seen: DataFrame) -> DataFrame:
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     patterns = kinds.join(sizes, "pattern").withColumn("trust", F.col("seeds") / F.col("size")).checkpoint()
     fresh = edges.where("seed is null").select("match", "pattern")
-    for _ in range(ROUNDS):
-        scores = fresh.join(patterns.select("pattern", "kind", "trust"), "pattern").groupBy("match", "kind").agg(
-            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))).alias("score")).checkpoint()
-        gained = fresh.join(scores, "match").groupBy("pattern", "kind").agg(F.sum("score").alias("gained"))
+    sure = (F.col("trust") >= TRUST).cast("int")
+    for _ in range(ROUNDS - 1):
+        links = fresh.join(patterns.select("pattern", "kind", "trust"), "pattern")
+        vouched = links.groupBy("match", "kind").agg(F.sum(sure).alias("vouching")).where("vouching > 0")
+        gained = links.join(vouched, ["match", "kind"]).where(F.col("vouching") > sure).groupBy("pattern", "kind").agg(F.count("*").alias("gained"))
         patterns = patterns.drop("gained").join(gained, ["pattern", "kind"], "left").withColumn(
-            "trust", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("size")).checkpoint()
-    best = scores.groupBy("match").agg(F.max(F.struct("score", "kind")).alias("best"))
+            "trust", (F.col("seeds") + F.coalesce("gained", F.lit(0))) / F.col("size")).checkpoint()
+    best = fresh.join(patterns, "pattern").groupBy("match").agg(F.max(F.struct(F.col("trust").alias("score"), "kind")).alias("best"))
     return best.select("match", "best.kind", "best.score").where(F.col("score") >= TRUST)
 
 
