@@ -1,7 +1,8 @@
 """Personal data: rules for known forms, and context patterns learned from them for unseen ones.
 
 The rules find e-mail and IP addresses, payment cards and phone numbers.  These seed a graph
-of context patterns (the word before, and the shape) and instances (number-like tokens).
+of context patterns (the word before, or the word after) and instances (tokens with digits, also
+in groups), so that what stands where phone numbers stand is found in any notation.
 Patterns are trusted as far as their instances are, instances as far as their patterns, in a
 few rounds; tokens that only trusted patterns introduce are personal data too, such as a card
 number with a wrong check digit that stands where card numbers stand.
@@ -22,8 +23,11 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "other": r"(?<![A-Za-z0-9@._+-])[0-9][A-Za-z0-9@._+-]{6,}+",
+    "other": r"(?<![A-Za-z0-9@._+-])(?:\(?+[A-Z]{0,3}[0-9]{1,5}(?:(?:\)\x20?+|\x20)(?:[A-Z]{2,6}\x20)?+[0-9]{2,}+(?:-[0-9]++)*+)++(?![A-Za-z0-9])"
+             r"|(?=[A-Za-z0-9@._+-]{7})[A-Za-z]*+[0-9][A-Za-z0-9]*+(?:[@._+-]++[A-Za-z0-9]++)*+)",
 }
+#: What a token must hold at least to be of a kind, in whatever notation.
+LIKELY = {"email": "@", "ip": r"^[0-9]+(\.[0-9]+){3,}$", "card": "([0-9][^0-9]*){8}", "phone": r"^[0-9() .+-]+$"}
 ROUNDS = 3  # of scoring patterns and instances in turn
 SUPPORT = 5  # different seeds that a pattern needs
 TRUST = 0.6  # score from which an instance counts as found
@@ -35,14 +39,20 @@ def _valid() -> F.Column:
     octets = F.forall(F.split("match", r"\."), lambda p: (F.length(F.ltrim(p, F.lit("0"))) <= 3) & (F.lpad(F.ltrim(p, F.lit("0")), 3, "0") <= "255"))
     return (F.when(F.col("kind") == "ip", octets)
             .when(F.col("kind") == "card", F.length(digits).between(13, 19) & F.call_function("luhn_check", digits))
-            .when(F.col("kind") == "phone", F.length(digits).between(9, 15)).otherwise(True))
+            .when(F.col("kind") == "phone", F.length(digits).between(9, 15))
+            .when(F.col("kind") == "other", F.length("match") >= 7).otherwise(True))
 
 
-def _pattern() -> F.Column:
-    """The last word before a match, lower-case, with the match's shape: digits as 9, letters as a, shortened."""
-    word = F.lower(F.regexp_extract("lead", r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*$", 1))
-    shape = F.regexp_replace(F.regexp_replace("match", "[0-9]", "9"), "[A-Za-z]+", "a")
-    return F.concat_ws("\n", word, F.regexp_replace(shape, "9{4,}", "9+"))
+def _patterns() -> F.Column:
+    """The contexts of a match: the word before it and the word after it, lower-case."""
+    before = F.lower(F.regexp_extract("lead", r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*$", 1))
+    after = F.lower(F.regexp_extract("trail", r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]*)", 1))
+    return F.filter(F.array(F.concat(F.lit("<"), before), F.concat(F.lit(">"), after)), lambda p: F.length(p) > 1)
+
+
+def _likely() -> F.Column:
+    """Whether a token can be of the kind that its contexts suggest."""
+    return F.coalesce(*[F.when(F.col("kind") == kind, F.col("match").rlike(rule)) for kind, rule in LIKELY.items()])
 
 
 def score_instances(seen: DataFrame) -> DataFrame:
@@ -73,11 +83,11 @@ def score_instances(seen: DataFrame) -> DataFrame:
 def find_personal(docs: DataFrame) -> DataFrame:
     """All personal spans: ``doc``, ``text_hash``, ``kind``, ``start``, ``end``, ``match`` and ``base`` (found by rule)."""
     found = locate(docs, PATTERNS, "[0-9@]").where(_valid())
-    found = found.withColumn("base", F.col("kind") != "other").withColumn("pattern", _pattern()).checkpoint()
+    found = found.withColumn("base", F.col("kind") != "other").withColumn("patterns", _patterns()).checkpoint()
     apart = beyond_rules(found).checkpoint()
-    scored = score_instances(apart.select("match", "pattern", F.when(F.col("base"), F.col("kind")).alias("seed")))
+    scored = score_instances(apart.select("match", F.explode("patterns").alias("pattern"), F.when(F.col("base"), F.col("kind")).alias("seed")))
     columns = ["doc", "text_hash", "kind", "start", "end", "match", "base"]
-    new = apart.where("not base").drop("kind").join(scored, "match").select(columns)
+    new = apart.where("not base").drop("kind").join(scored, "match").where(_likely()).select(columns)
     return apart.where("base").select(columns).unionByName(new)
 
 

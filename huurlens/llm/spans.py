@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def locate(docs: DataFrame, patterns: dict[str, str], worth: str) -> DataFrame:
-    """One row per match: ``doc``, ``text_hash``, ``row``, ``kind``, ``start``, ``end``, ``match`` and ``lead``.
+    """One row per match: ``doc``, ``text_hash``, ``row``, ``kind``, ``start``, ``end``, ``match``, ``lead`` and ``trail``.
 
     Matches of each pattern are leftmost and do not overlap.  Positions are code points, the
-    end exclusive; ``lead`` is what stands just before the match, at most 40 characters.
+    end exclusive; ``lead`` and ``trail`` are what stands just before and after, at most 40 characters.
     Only texts in which ``worth`` matches are searched.  Splitting a text at its matches
     gives the stretches between them, whose running length is where each match starts.
     """
@@ -24,8 +24,9 @@ def locate(docs: DataFrame, patterns: dict[str, str], worth: str) -> DataFrame:
     size = F.length("p.gaps") + F.length("p.matches")
     before = Window.partitionBy("row", "kind").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(size).over(before), F.lit(0)) + F.length("p.gaps")
+    trail = F.lead(F.left(F.col("p.gaps"), F.lit(40))).over(Window.partitionBy("row", "kind").orderBy("step"))
     placed = pairs.select("doc", "text_hash", "row", "kind", start.alias("start"), F.col("p.matches").alias("match"),
-                          F.right(F.col("p.gaps"), F.lit(40)).alias("lead"))
+                          F.right(F.col("p.gaps"), F.lit(40)).alias("lead"), trail.alias("trail"))
     return placed.where("match is not null").withColumn("end", F.col("start") + F.length("match"))
 
 
