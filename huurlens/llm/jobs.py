@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huurlens.llm import credentials, decontaminate, language, mixing, personal, quality, repeats, simhash, tokens, toxicity
+from huurlens.llm import credentials, decontaminate, jaccard, language, mixing, personal, quality, repeats, simhash, tokens, toxicity
 from huurlens.llm.texts import held_out
 from huurlens.session import work_dir
 
@@ -72,3 +72,8 @@ def mix_sources(spark: SparkSession, base: str) -> DataFrame:
     """How many words the mix takes of each document, and its source's target."""
     mixed = mixing.mix_documents(mixing.size_documents(_table(spark, base, "documents")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def group_similar(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that share nine tenths of their word 3-grams, by component."""
+    return jaccard.similar_documents(_table(spark, base, "documents"))

@@ -74,10 +74,12 @@ def plain_rules(value):
     return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in value or ""), repeated, len(covered)
 
 
-def test_every_good_document_is_learnt_from(spark, documents):
-    rows = [(i, chr(0x10000 + i) * 8) for i in range(20_400)]  # each text has its own character
-    labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id long, quality int")
-    assert quality_report(documents(rows), labels).agg({"score": "min"}).first()[0] > -0.4
+def test_trusted_documents_are_found_without_moving_texts(spark, documents):
+    labels = spark.createDataFrame([(i, 1) for i in range(50)], "doc_id long, quality int")
+    rows = [(i, chr(0x10000 + i) * 8) for i in range(50)]  # each text has its own character
+    few = quality_report(documents(rows), labels, trusted=10)
+    assert few.where("score > -0.1").count() == 10  # the others are unlike what was learnt
+    assert quality_report(documents(rows), labels).where("score > -0.1").count() == 50
 
 
 def test_quality(spark, documents):
