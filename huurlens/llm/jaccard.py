@@ -27,7 +27,7 @@ from huurlens.session import cut_lineage
 
 SHINGLE = 3  # words
 SIMILAR = 90  # percent of all tokens of two documents that both have
-EXTRA = 24  # of so many tokens, one more is looked at than needed, to tell rare ones from frequent ones
+EXTRA = 8  # one more token is looked at than needed for each so many in a set, to tell rare ones from frequent ones
 BANDS, ROWS = 4, 3  # hashes that put similar documents in a group
 FREQUENT = 1 << 16  # most frequent tokens, whose exact count is not needed
 GROUP = 1 << 21  # tokens in a group; larger ones are cut
@@ -103,12 +103,28 @@ def telling_tokens(nodes: DataFrame, similar: int) -> DataFrame:
 
 
 def assign_groups(nodes: DataFrame, limit: int) -> DataFrame:
-    """``member`` and ``cell``: each set goes to the group of its most popular mark, cut where it has over ``limit`` tokens."""
+    """``member``, ``cell`` and the number of its ``members``.
+
+    Each set goes to the group of its most popular mark, cut where it has over ``limit`` tokens.
+    """
     marks = nodes.select("node", "n", F.explode("marks").alias("mark"))
     popular = marks.groupBy(F.col("mark").alias("known")).agg(F.count("*").alias("sets"), F.sum("n").alias("total"))
     best = marks.join(popular, F.col("mark") == F.col("known")).groupBy("node").agg(F.max(F.struct("sets", "mark", "total")).alias("best"))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("best.total") / limit))
-    return best.select(F.col("node").alias("member"), F.xxhash64("best.mark", part).alias("cell"))
+    placed = best.select(F.col("node").alias("member"), F.xxhash64("best.mark", part).alias("cell"))
+    sizes = placed.groupBy(F.col("cell").alias("sized")).agg(F.count("*").alias("members"))
+    return placed.join(sizes, F.col("cell") == F.col("sized")).select("member", "cell", "members")
+
+
+def find_visits(telling: DataFrame, cells: DataFrame, similar: int) -> DataFrame:
+    """``node``, ``n`` and ``cell``: groups that hold a telling token of a set and members of a fitting size.
+
+    Sets of small groups visit the larger ones, so that a popular group never visits each of its stragglers.
+    """
+    placed = telling.join(cells, F.col("node") == F.col("member")).select("node", "n", "token", F.struct("members", "cell").alias("home"))
+    matrix = placed.groupBy(F.col("token").alias("column"), F.col("home").alias("group")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    fits = F.expr(f"token = column and group > home and 100 * high >= {similar} * n and 100 * n >= {similar} * low")
+    return placed.join(matrix, fits).select("node", "n", F.col("group.cell").alias("cell")).distinct()
 
 
 def link_members(sizes: np.ndarray, tokens: list[np.ndarray], members: int, similar: int) -> list[tuple[int, int]]:
@@ -153,7 +169,7 @@ def open_groups(docs: DataFrame, cells: DataFrame, visits: DataFrame, shingle: i
     Many visitors are spread over several tasks, each of which gets the group.
     """
     asked = visits.groupBy(F.col("cell").alias("asked_cell")).agg(F.sum("n").alias("visitors"))
-    opened = cells.groupBy(F.col("cell").alias("opened")).agg(F.count("*").alias("members")).join(
+    opened = cells.select(F.col("cell").alias("opened"), "members").distinct().join(
         asked, F.col("opened") == F.col("asked_cell"), "left").where("members > 1 or visitors is not null").select(
         "opened", F.expr(f"int(1 + coalesce(visitors, 0) div {limit})").alias("parts"))
     stay = cells.join(opened, F.col("cell") == F.col("opened")).select(
@@ -202,10 +218,7 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similar: int = SI
     telling = cut_lineage(telling_tokens(nodes, similar), "telling")
     live = telling.select(F.col("node").alias("live")).distinct()
     cells = cut_lineage(assign_groups(nodes.select("node", "n", "marks").join(live, F.col("node") == F.col("live"), "left_semi"), limit), "cells")
-    placed = telling.join(cells, F.col("node") == F.col("member")).select("node", "n", "token", "cell")
-    matrix = placed.groupBy(F.col("token").alias("column"), F.col("cell").alias("group")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    fits = F.expr(f"token = column and group < cell and 100 * high >= {similar} * n and 100 * n >= {similar} * low")
-    visits = cut_lineage(placed.join(matrix, fits).select("node", "n", F.col("group").alias("cell")).distinct(), "visits")
+    visits = cut_lineage(find_visits(telling, cells, similar), "visits")
     groups = connected_components(open_groups(docs, cells, visits, shingle, similar, limit)).withColumnRenamed("node", "linked")
     named = nodes.select("key", "node").join(groups, F.col("node") == F.col("linked"), "left").select(
         F.col("key").alias("known"), F.coalesce("component", "node").alias("component"))
