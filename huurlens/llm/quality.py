@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from huurlens.llm.texts import map_batches
+from huurlens.llm.texts import bounded_sample, map_batches
 
 BUCKETS = 1 << 16
 GRAM = 4  # bytes in an n-gram
 THRESHOLD = -0.4  # mean log-ratio below which a document is dropped
+TRUSTED = 20_000  # labelled good documents that trusted text is learnt from, at most
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
 
@@ -75,13 +76,15 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return (np.log((trusted + weight * base) / (trusted.sum() + weight)) - np.log(base)).astype(np.float32)
 
 
-def quality_report(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def quality_report(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, trusted: int = TRUSTED) -> DataFrame:
     """Each document's rule counts, its ``score`` and whether it is ``kept``.
 
     Under 50 words, or with over half its words in repeated windows, a document fails the
     rules.  Otherwise its score decides.  Without labelled good documents every score is 0.
+    Trusted text is that of at most ``trusted`` good documents, few enough to find them without
+    moving any text; the raw counts cover every document.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
+    good = bounded_sample(labels.where("quality = 1").select("doc_id").distinct(), trusted)
     known = count_grams(docs.join(good, "doc_id", "left_semi"))
     ratios = log_ratios(known, count_grams(docs)) if known.any() else np.zeros(BUCKETS, np.float32)
 
