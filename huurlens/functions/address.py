@@ -87,5 +87,5 @@ def split_title_city(c: Column | str) -> Column:
     city = ustrip(F.replace(F.substring_index(c, "-", -1), F.lit("St."), F.lit("")))
     parts = split_street(c)
     street = ustrip(F.replace(parts["street"], city, F.lit("")))
-    number = F.replace(parts["streetnr"], F.lit("-"), F.lit(""))
+    number = ustrip(F.replace(parts["streetnr"], F.lit("-"), F.lit("")))
     return F.struct(street.alias("street"), number.alias("streetnr"), city.alias("city"))

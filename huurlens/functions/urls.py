@@ -121,3 +121,12 @@ def gallery_urls(gallery: Column | str, page_url: Column | str) -> Column:
         ).otherwise(F.concat(origin, F.lit("/"), raw))
 
     return F.filter(F.transform(_col(gallery), one), lambda u: u.isNotNull())
+
+
+def same_path(a: Column | str, b: Column | str) -> Column:
+    """Whether two URLs have the same path, a slash at its end aside; their host and query may differ."""
+
+    def path(c: Column | str) -> Column:
+        return F.regexp_extract(_col(c), r"^[^:/?#]+://[^/?#]*([^?#]*?)/*(?:[?#].*)?$", 1)
+
+    return path(a) == path(b)

@@ -87,26 +87,27 @@ def _arrow_type(dtype: T.DataType) -> pa.DataType:
 _PAGE_ARROW = [(f.name, _arrow_type(f.dataType)) for f in PAGE_FIELDS.fields]
 
 
-def _read_batches(batches, keep: list[str]):
+def _read_batches(batches, keep: list[str], whole: bool):
     for batch in batches:
         bodies = batch.column("body").to_pylist()
         layouts = batch.column("layout").to_pylist()
-        pages = [read_page(b, l) for b, l in zip(bodies, layouts)]
+        pages = [read_page(b, l, whole) for b, l in zip(bodies, layouts)]
         arrays = [batch.column(name) for name in keep]
         for name, typ in _PAGE_ARROW:
             arrays.append(pa.array([p[name] for p in pages], type=typ))
         yield pa.RecordBatch.from_arrays(arrays, names=keep + [n for n, _ in _PAGE_ARROW])
 
 
-def parse_pages(pages: DataFrame, layout: str | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, layout: str | None = None, whole: bool = False) -> DataFrame:
     """Parse each row's ``body`` once and replace it by the raw page fields.
 
     ``pages`` needs a ``body`` column and either a ``layout`` column (from the site
     profile) or the ``layout`` argument.  All other columns pass through unchanged.
+    With ``whole``, elements cut off by the end of a page count as missing.
     """
     if "layout" not in pages.columns:
         pages = pages.withColumn("layout", F.lit(layout).cast("string"))
     keep = [c for c in pages.columns if c not in ("body",)]
     in_schema = pages.select(*keep).schema
     out_schema = T.StructType(list(in_schema.fields) + list(PAGE_FIELDS.fields))
-    return pages.mapInArrow(lambda it: _read_batches(it, keep), out_schema)
+    return pages.mapInArrow(lambda it: _read_batches(it, keep, whole), out_schema)

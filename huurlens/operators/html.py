@@ -371,9 +371,28 @@ class _Index:
         return el.text() if el is not None else None
 
 
-def read_page(body: str | None, layout: str | None) -> dict:
-    """Every raw field the jobs use from one page, read in a single parse."""
+# Elements that hold other elements; one that the page's end cuts off keeps those that are complete.
+CONTAINERS = frozenset("html head body header main nav section article div ul ol dl table tbody thead tr".split())
+
+
+def drop_cut_off(root: Node) -> None:
+    """Remove the element that was being written when the page broke off."""
+    node = root
+    while node.children and isinstance(last := node.children[-1], Node) and not last.closed:
+        if last.tag not in CONTAINERS or any(isinstance(c, str) and c.strip() for c in last.children):
+            node.children.pop()
+            return
+        node = last
+
+
+def read_page(body: str | None, layout: str | None, whole: bool = False) -> dict:
+    """Every raw field the jobs use from one page, read in a single parse.
+
+    With ``whole``, an element that the page's end cuts off counts as missing.
+    """
     root = parse_html(body or "")
+    if whole:
+        drop_cut_off(root)
     idx = _Index(root)
     out: dict = {}
 

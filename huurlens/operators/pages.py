@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from huurlens.functions.text import ustrip
 from huurlens.functions.urls import canonical_url, host_allowed, url_host
 from huurlens.operators.extract import KEY_COLUMNS, parse_pages
-from huurlens.session import spread
 from huurlens.sources.responses import NOT_BLANK, is_json, latest_per_url, read_profiles, scan_responses, usable
 
 # Detail pages live under /woning/<slug> or /aanbod/<slug>.
@@ -52,7 +51,7 @@ def html_pages(
     resp = resp.select(*KEY_COLUMNS, "body")
     resp = remap_crawls(resp, crawl_map)
     layouts = (profiles if profiles is not None else read_profiles(spark, base)).select("source", "layout")
-    parsed = parse_pages(spread(resp).join(layouts, "source", "left"))
+    parsed = parse_pages(resp.join(layouts, "source", "left"))
     return latest_per_url(parsed) if latest else parsed.dropDuplicates(["response_id"])
 
 

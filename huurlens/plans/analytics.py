@@ -9,7 +9,7 @@ from huurlens.functions.text import ustrip
 from huurlens.operators import pages as page_ops
 from huurlens.plans.catalog import all_sites
 from huurlens.plans.store import _distinct_requests
-from huurlens.session import cut_lineage
+from huurlens.session import cut_lineage, work_dir
 from huurlens.sources.responses import read_profiles, read_start_urls, read_table, scan_responses, usable
 
 DAY_SECONDS = 86_400
@@ -231,12 +231,11 @@ def approx_rent_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000
     )
 
 
-def link_reachability(spark: SparkSession, base: str, max_rounds: int | None = None) -> DataFrame:
+def link_reachability(spark: SparkSession, base: str) -> DataFrame:
     """Stored pages reachable from each crawl's start URL over captured links, with hop counts.
 
     Breadth-first: each round joins the frontier with the edge table and drops pages
-    already reached; rounds are checkpointed.  Depth is unbounded (``max_rounds`` only
-    for experiments).
+    already reached, until no new page is found.  Each round is written once, beside the earlier ones.
     """
     pages = cut_lineage(page_ops.html_pages(spark, base, latest=False, only="index"), "pages")
     profiles = read_profiles(spark, base)
@@ -246,24 +245,17 @@ def link_reachability(spark: SparkSession, base: str, max_rounds: int | None = N
     edges = cut_lineage(edges.join(nodes.withColumnRenamed("url", "dst"), ["crawl_id", "dst"], "left_semi"), "edges")
     nodes = cut_lineage(nodes, "nodes")
     starts = read_start_urls(spark, base).select("crawl_id", "url").distinct()
-    reached = cut_lineage(starts.join(nodes, ["crawl_id", "url"], "left_semi").withColumn("hops", F.lit(0)), "reach")
-    frontier = reached
-    hops = 0
-    while max_rounds is None or hops < max_rounds:
+    folder, hops = work_dir(spark, "reach"), 0
+    frontier = starts.join(nodes, ["crawl_id", "url"], "left_semi")
+    while True:
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        reached = spark.read.schema("crawl_id string, url string, hops int").parquet(folder)
+        frontier = spark.read.schema("crawl_id string, url string").parquet(f"{folder}/hops={hops}")
+        if frontier.isEmpty():
+            return reached
+        found = frontier.join(edges, ["crawl_id", "url"]).select("crawl_id", F.col("dst").alias("url")).distinct()
+        frontier = found.join(reached.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
         hops += 1
-        nxt = (
-            frontier.join(edges, ["crawl_id", "url"])
-            .select("crawl_id", F.col("dst").alias("url"))
-            .distinct()
-            .join(reached.select("crawl_id", "url"), ["crawl_id", "url"], "left_anti")
-            .withColumn("hops", F.lit(hops))
-        )
-        nxt = cut_lineage(nxt, "reach")
-        if nxt.isEmpty():
-            break
-        reached = cut_lineage(reached.unionByName(nxt), "reach")
-        frontier = nxt
-    return reached.select("crawl_id", "url", F.col("hops").cast("int").alias("hops"))
 
 
 def _norm_street(c: Column) -> Column:

@@ -16,6 +16,7 @@ from huurlens.sources.responses import read_profiles, read_table
 from huurlens.sources.sinks import overwrite_source, write_listings
 
 Step = Callable[[DataFrame], DataFrame]
+Records = Callable[[SparkSession, str], SiteOutput]
 
 
 def site_job(spark: SparkSession, base: str, sources: Sequence[str], crawl_map: DataFrame | None = None) -> SiteOutput:
@@ -79,22 +80,27 @@ def run_site_profile(
     source: str = "zonnewijk",
     steps: Sequence[Step] = (),
     output: str | None = None,
+    records: Records | None = None,
 ) -> DataFrame:
     """Run one named site profile, then each post-processing step in order.
 
-    An unknown source fails before any response is read.  The listings (after the steps)
-    and rejects of that source are written to ``output``, or to a new folder when none is given.
+    A site that the library doesn't know brings its own ``records``, a function of ``(spark, base)`` that
+    returns its listings and rejects; ``operators.fields`` reads whatever fields its pages have.  Any other
+    unknown source fails before a response is read.  The listings (after the steps)
+    and rejects are written to ``output``, or to a new folder when none is given.
     """
-    if source not in TYPED_SITES:
-        raise ValueError(f"unknown site profile {source!r}")
-    known = {r["source"] for r in read_profiles(spark, base).where(F.col("source") == source).select("source").collect()}
-    if source not in known:
-        raise ValueError(f"site profile {source!r} is not in site_profiles")
-    out = site_job(spark, base, [source])
+    if records:
+        out = records(spark, base)
+    else:
+        if source not in TYPED_SITES:
+            raise ValueError(f"unknown site profile {source!r}")
+        if read_profiles(spark, base).where(F.col("source") == source).isEmpty():
+            raise ValueError(f"site profile {source!r} is not in site_profiles")
+        out = site_job(spark, base, [source])
     listings = out.listings
     for step in steps:
         listings = step(listings)
-    return write_site_output(SiteOutput(listings, out.rejects), output or work_dir(spark, "site"), [source])
+    return write_site_output(SiteOutput(listings, conform(out.rejects, REJECT_SCHEMA)), output or work_dir(spark, "site"), [source])
 
 
 _POOL_SQL = """

@@ -41,7 +41,7 @@ from huurlens.functions.text import (
     normalize_status,
     ustrip,
 )
-from huurlens.functions.urls import canonical_url, gallery_urls, host_allowed, url_host
+from huurlens.functions.urls import canonical_url, gallery_urls, host_allowed, same_path, url_host
 from huurlens.operators.pages import html_pages, index_cards, remap_crawls
 from huurlens.operators.walks import (
     page_status_counts,
@@ -313,7 +313,7 @@ def html_site_job(
     walked = walked_pages(spark, base, pages, profiles, crawl_map)
     links = followed_links(pages, walked, profiles)
     detail = pages.select(*DETAIL_COLUMNS)
-    joined = links.join(detail, ["crawl_id", "url"], "inner").join(
+    joined = links.join(detail, ["crawl_id", "url"], "inner").where(same_path(F.col("final_url"), F.col("url"))).join(
         profiles.select(*CONFIG_COLUMNS), "source"
     )
     return detail_listings(joined, sources)

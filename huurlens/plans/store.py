@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from huurlens.functions.address import split_address_line, split_street
+from huurlens.functions.address import split_address_line, split_street, split_title_city as title_parts
 from huurlens.functions.text import normalize_status, ustrip
 from huurlens.operators import feeds as feed_ops
 from huurlens.operators import pages as page_ops
+from huurlens.operators.fields import PageField, extract_fields
 from huurlens.plans.sites import embedded_state
 from huurlens.sources.responses import (
     classify,
     distinct_responses,
     read_profiles,
     read_start_urls,
+    read_table,
     scan_responses,
     usable,
 )
 from huurlens.session import work_dir
 
+TITLE_JOINT = " - "  # between address and city in a title
+
 RESPONSE_COLUMNS = [
     "response_id", "source", "crawl_id", "url", "final_url", "http_status", "content_type", "method",
     "request_body", "body", "fetched_at",
@@ -221,6 +227,26 @@ def address_split(spark: SparkSession, base: str) -> DataFrame:
     return addresses.select("address", parts["zipcode"].alias("zipcode"), parts["city"].alias("city"))
 
 
+PAGE_FIELDS = (
+    PageField("title", "h1"),
+    PageField("cards", "a", ("class", "card-link"), take="href", every=True),
+    PageField("paragraphs", "p", every=True),
+    PageField("latitude", "meta", ("itemprop", "latitude"), take="content"),
+)
+
+
+def page_fields(spark: SparkSession, base: str, fields: Sequence[PageField] = PAGE_FIELDS) -> DataFrame:
+    """Values of the named fields in every stored HTML page, one row per page and field."""
+    pages = usable(scan_responses(spark, base)).where(F.lower("content_type").startswith("text/html")).select("response_id", "body")
+    return extract_fields(pages, fields).dropDuplicates(["response_id"]).select("response_id", F.explode("fields").alias("field", "values"))
+
+
+def split_title_city(spark: SparkSession, base: str) -> DataFrame:
+    """Published titles in the form ``address - city``, split into street, number and city."""
+    titles = read_table(spark, base, "published_listings").select("url", F.concat_ws(TITLE_JOINT, "title", "city").alias("title"))
+    return titles.select("url", "title", title_parts(F.col("title")).alias("parts")).select("url", "title", "parts.*")
+
+
 # SQL stating the expected result (DuckDB, tables registered as views under their names) of the jobs
 # above whose result SQL can state without reading HTML.
 

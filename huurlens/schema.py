@@ -94,7 +94,18 @@ PUBLISHED_SCHEMA = T.StructType(
     ]
 )
 
+ARCHIVED_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "archived_pages": ARCHIVED_PAGES_SCHEMA,
     "responses": RESPONSES_SCHEMA,
     "site_profiles": SITE_PROFILES_SCHEMA,
     "crawls": CRAWLS_SCHEMA,

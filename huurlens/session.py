@@ -66,18 +66,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan gave fewer partitions than cores.
-
-    Large inputs already arrive in many splits and are left untouched (no shuffle);
-    small inputs (one file, one split) would otherwise run a Python pass in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for a job's written tables inside the shared checkpoint folder.
 
