@@ -69,9 +69,9 @@ def score_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, base: str) -> DataFrame:
-    """How many words the mix takes of each document, and its source's target."""
+    """How many words the mix takes of each document, where in the mix, and its source's target."""
     mixed = mixing.mix_documents(mixing.size_documents(_table(spark, base, "documents")))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "places")
 
 
 def group_similar(spark: SparkSession, base: str) -> DataFrame:

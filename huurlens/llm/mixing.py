@@ -64,7 +64,7 @@ def source_targets(sized: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
 
 
 def slot_schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The mix: ``slot``, ``source``, ``block_no`` of its stream and ``take``, the words used of that block.
+    """The mix: ``slot``, ``source``, ``block_no`` of its stream, ``round`` of its use and ``take``, the words used of that block.
 
     Sources get slots until their target is met; the last one may be cut short.  Where the
     points leave a source a few slots short, those follow at the end.
@@ -92,7 +92,7 @@ def slot_schedule(targets: DataFrame, block: int = BLOCK) -> DataFrame:
     used = F.expr("floor(before / blocks) * source_size") + F.expr("before % blocks") * block
     room = F.least(F.lit(block), F.col("words") - used, F.col("source_size") - F.expr("before % blocks") * block)
     return every.join(plan, F.col("slot_source").eqNullSafe(F.col("source"))).where("before < needed").select(
-        "slot", "source", F.expr("before % blocks").alias("block_no"), room.cast("long").alias("take"))
+        "slot", "source", F.expr("before % blocks").alias("block_no"), F.expr("floor(before / blocks)").alias("round"), room.cast("long").alias("take"))
 
 
 def size_documents(docs: DataFrame) -> DataFrame:
@@ -108,6 +108,7 @@ def mix_documents(sized: DataFrame, weights: Sequence[int] = WEIGHTS, share: flo
 
     Repeats count, no document exceeds ``repeats`` times its size, and the words taken of a
     source add up to its rounded target.  Documents without words take part with zero.
+    ``places`` says where in the mix each use of the document starts: slot, and word of its source's stream.
     """
     targets = source_targets(sized, weights, share, repeats).checkpoint()
     schedule = slot_schedule(targets, block).withColumnRenamed("source", "slot_source")
@@ -116,33 +117,38 @@ def mix_documents(sized: DataFrame, weights: Sequence[int] = WEIGHTS, share: flo
         f"sequence(floor(before / {block}), floor((before + size - 1) / {block}))")).alias("piece"))
     used = pieces.join(schedule, F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("piece") == F.col("block_no")))
     overlap = F.expr(f"greatest(0, least(before + size, piece * {block} + take) - greatest(before, piece * {block}))")
-    taken = used.groupBy("doc_id", "text_hash", "copy").agg(F.sum(overlap).alias("taken"))
+    start = F.when((F.col("piece") == F.expr(f"floor(before / {block})")) & (overlap > 0), F.struct("round", "slot", "before"))
+    taken = used.groupBy("doc_id", "text_hash", "copy").agg(F.sum(overlap).alias("taken"), F.sort_array(F.collect_list(start)).alias("places"))
     taken = taken.select(*[F.col(c).alias(f"used_{c}") for c in taken.columns])
     rows = sized.join(taken, F.expr("doc_id <=> used_doc_id and text_hash = used_text_hash and copy = used_copy"), "left")
     known = targets.select(F.col("source").alias("known"), "source_size", "target")
     return rows.join(known, F.col("source").eqNullSafe(F.col("known"))).select(
         "doc_id", "text_hash", "copy", "source", "size", "source_size", "target",
-        F.coalesce("used_taken", F.lit(0)).cast("long").alias("taken"))
+        F.coalesce("used_taken", F.lit(0)).cast("long").alias("taken"),
+        F.transform("used_places", lambda p: F.struct(p["slot"].alias("slot"), p["before"].alias("word"))).alias("places"))
 
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, its last use perhaps cut short.
 
+    Rows are in the order of the schedule, so that any long stretch of what is written from them
+    holds the sources near their target shares.
     Whole uses keep the text as it is; a cut one keeps its first words, joined by spaces.
     All columns are kept, and ``n_chars``, where there is one, follows the text.
     """
     taken = mix_documents(size_documents(docs), **options).where("taken > 0").select(
-        F.col("doc_id").alias("mix_doc"), F.col("text_hash").alias("mix_hash"), F.col("copy").alias("mix_copy"), "size", "taken")
+        F.col("doc_id").alias("mix_doc"), F.col("text_hash").alias("mix_hash"), F.col("copy").alias("mix_copy"), "size", "taken", "places")
     columns = docs.columns
     text_hash = F.xxhash64("text")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "doc_id", text_hash.alias("text_hash"), "source")
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("source")))
     drawn = rows.join(taken, F.expr("doc_id <=> mix_doc and text_hash = mix_hash and copy = mix_copy"))
-    uses = drawn.withColumn("use", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")))
-    left = F.col("taken") - (F.col("use") - 1) * F.col("size")
+    uses = drawn.select("row", "size", "taken", F.posexplode("places").alias("use", "place"))
+    left = F.col("taken") - F.col("use") * F.col("size")
     words = F.filter(F.split("row.text", SPACES), lambda w: w != "")
     text = F.when(left >= F.col("size"), F.col("row.text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
     new = uses.withColumn("new_text", text)
     changed = {"text": F.col("new_text"), "n_chars": F.when(left >= F.col("size"), F.col("row.n_chars")).otherwise(F.length("new_text"))
                if "n_chars" in columns else None}
-    return new.select(*[(changed[c] if changed.get(c) is not None else F.col(f"row.`{c}`")).alias(c) for c in columns])
+    mixed = new.select("place", F.struct(*[(changed[c] if changed.get(c) is not None else F.col(f"row.`{c}`")).alias(c) for c in columns]).alias("row"))
+    return mixed.repartitionByRange("place").sortWithinPartitions("place").select("row.*")

@@ -200,9 +200,10 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def write_tokens(docs: DataFrame, output: str, tokenizer: str) -> None:
+def write_tokens(docs: DataFrame, output: str, tokenizer: str, as_stored: bool = False) -> None:
     """Write the ids of all texts to ``output`` in order of ``doc_id``; equal ids go by text.
 
+    With ``as_stored``, texts stay in the stretches in which the files of ``docs`` hold them.
     A null text has only the end id.  ``tokenizer`` is the path of a ``tokenizers`` file that
     every executor can read.
     """
@@ -219,7 +220,9 @@ def write_tokens(docs: DataFrame, output: str, tokenizer: str) -> None:
                 "block_starts": pa.array([starts], pa.binary()), "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "lengths": pa.array([lengths.tolist()], pa.list_(pa.int64()))})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text")
+    if not as_stored:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SEGMENT).write.option("compression", "none").parquet(output)
 
 

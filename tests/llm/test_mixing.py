@@ -70,6 +70,18 @@ def test_mixed_texts(documents, rows):
     assert words == Counter({d: n for d, n in taken.items() if n})
 
 
+def test_written_texts_follow_the_schedule(documents):
+    rng = random.Random(8)
+    docs = documents([(i, "w " * rng.randrange(100, 900), "en", "abc"[i % 3]) for i in range(900)])
+    share = Counter()
+    for r in mix_documents(size_documents(docs), block=512).collect():
+        share[r.source] += r.taken
+    words = [r.source for r in apply_mix(docs, block=512).collect() for _ in range(len(r.text.split()) // 10)]
+    for start in range(0, len(words) - 10_000, 10_000):
+        part = Counter(words[start : start + 10_000])
+        assert all(abs(part[s] / 10_000 - share[s] / sum(share.values())) < 0.05 for s in share)
+
+
 def test_empty_table(documents):
     assert mix_documents(size_documents(documents([]))).count() == 0
     assert apply_mix(documents([(1, None), (2, " ")])).count() == 0
