@@ -32,6 +32,7 @@ CARD_TYPE = T.StructType(
         T.StructField("status_raw", T.StringType()),
         T.StructField("available_mark", T.BooleanType()),
         T.StructField("has_verhuurd", T.BooleanType()),
+        T.StructField("text", T.StringType()),  # of the whole card but its badge
     ]
 )
 PAIR_TYPE = T.StructType([T.StructField("label", T.StringType()), T.StructField("value", T.StringType())])

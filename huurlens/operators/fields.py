@@ -8,7 +8,7 @@ A new question to stored pages, or a site of one's own, needs a list of fields a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -66,13 +66,19 @@ def _fits(element: Node, attribute: str | None, value: str | None) -> bool:
 
 def extract_fields(pages: DataFrame, fields: Sequence[PageField]) -> DataFrame:
     """``pages`` with a ``fields`` column, a map from field name to values, in place of ``body``."""
-    plan, keep = plan_fields(fields), [c for c in pages.columns if c != "body"]
+    plan = plan_fields(fields)
+    return read_bodies(pages, lambda body: read_fields(body, plan), "fields")
+
+
+def read_bodies(pages: DataFrame, read_body: Callable[[str | None], dict[str, list[str]]], column: str) -> DataFrame:
+    """``pages`` with what ``read_body`` finds in each ``body``, lists of texts by name, in its place."""
+    keep = [c for c in pages.columns if c != "body"]
     kind = pa.map_(pa.string(), pa.list_(pa.string()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([list(read_fields(body, plan).items()) for body in batch.column("body").to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), values], names=[*keep, "fields"])
+            values = pa.array([list(read_body(body).items()) for body in batch.column("body").to_pylist()], kind)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), values], names=[*keep, column])
 
-    schema = T.StructType([*pages.select(*keep).schema.fields, T.StructField("fields", T.MapType(T.StringType(), T.ArrayType(T.StringType())))])
+    schema = T.StructType([*pages.select(*keep).schema.fields, T.StructField(column, T.MapType(T.StringType(), T.ArrayType(T.StringType())))])
     return pages.mapInArrow(read, schema)

@@ -51,15 +51,15 @@ class Node:
             else:
                 stack.pop()
 
-    def text(self) -> str:
-        """All descendant text, scripts and styles excluded."""
+    def text(self, without: Node | None = None) -> str:
+        """All descendant text, scripts, styles and the element ``without`` excluded."""
         out: list[str] = []
         stack = [iter(self.children)]
         while stack:
             for child in stack[-1]:
                 if isinstance(child, str):
                     out.append(child)
-                elif child.tag not in RAW_TEXT_TAGS:
+                elif child.tag not in RAW_TEXT_TAGS and child is not without:
                     stack.append(iter(child.children))
                     break
             else:
@@ -89,6 +89,31 @@ class Node:
         return needle in self.text()
 
 
+class _PlacedTexts:
+    """Texts between two tags, by the tag before them."""
+
+    def __init__(self):
+        self.found: dict[str, list[str]] = {}
+        self.place: str | None = None
+        self.parts: list[str] = []
+
+    def _next(self, place: str) -> None:
+        text = "".join(self.parts)
+        if self.place is not None and self.place.partition(".")[0] not in RAW_TEXT_TAGS and text.strip():
+            self.found.setdefault(self.place, []).append(text)
+        self.place, self.parts = place, []
+
+    def handle_starttag(self, tag, attrs):
+        name = next((value for key, value in attrs if key == "class"), "")
+        self._next(f"{tag}.{name}" if name else tag)
+
+    def handle_endtag(self, tag):
+        self._next("/" + tag)
+
+    def handle_data(self, data):
+        self.parts.append(data)
+
+
 class _TreeBuilder:
     def __init__(self):
         self.root = Node("#root", {})
@@ -162,6 +187,22 @@ def _attrs(raw: str) -> list[tuple[str, str]]:
 def parse_html(body: str) -> Node:
     """The element tree of ``body``; a truncated tail leaves what was read so far."""
     builder = _TreeBuilder()
+    _read_markup(body, builder)
+    return builder.root
+
+
+def texts_by_place(body: str | None) -> dict[str, list[str]]:
+    """The non-blank texts of a page by the tag right before them, such as ``div.address`` or ``/span``.
+
+    Text of scripts and styles, and text that no further tag follows, is left out.
+    """
+    builder = _PlacedTexts()
+    _read_markup(body or "", builder)
+    return builder.found
+
+
+def _read_markup(body: str, builder: _TreeBuilder | _PlacedTexts) -> None:
+    """Hand the tags and texts of ``body`` to ``builder`` in their order."""
     pos, n = 0, len(body)
     last = body.rfind(">") + 1  # no tag ends behind it
     token = _TOKEN
@@ -198,7 +239,6 @@ def parse_html(body: str) -> Node:
                 builder.handle_endtag(tag)
         elif m.group(1):
             builder.handle_endtag(m.group(1).lower())
-    return builder.root
 
 
 def _has_class(name: str):
@@ -414,6 +454,7 @@ def read_page(body: str | None, layout: str | None, whole: bool = False) -> dict
                     "status_raw": label.text() if label is not None else None,
                     "available_mark": "AVAILABLE" in el.classes,
                     "has_verhuurd": el.markup_has("Verhuurd"),
+                    "text": " ".join(el.text(without=label).split()),
                 }
             )
         out["badges"] = [el.text() for el in results.elements() if "label" in el.classes]

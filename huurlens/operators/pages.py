@@ -71,10 +71,11 @@ def index_cards(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_links(pages: DataFrame) -> DataFrame:
+def page_links(pages: DataFrame, cards: bool = False) -> DataFrame:
     """Edges of index pages: each card's first link (``detail``, pos = card pos) and every
     ``a.next`` anchor (``next``, pos = -1), made canonical against the page URL.
-    ``page_at`` is when the page was fetched."""
+    ``page_at`` is when the page was fetched.  With ``cards``, details carry their ``card`` and
+    next-page links are left out."""
     index = pages.where(F.col("is_index"))
     detail = index.select(
         "source", "crawl_id", F.col("url").alias("src_url"), F.col("fetched_at").alias("page_at"), F.explode("cards").alias("card")
@@ -83,7 +84,10 @@ def page_links(pages: DataFrame) -> DataFrame:
         canonical_url(F.col("src_url"), F.col("card.link")).alias("dst_url"),
         F.lit("detail").alias("kind"),
         F.col("card.pos").alias("pos"),
+        *([F.col("card")] if cards else []),
     ).where(F.col("dst_url").isNotNull())
+    if cards:
+        return detail
     nxt = index.select(
         "source", "crawl_id", F.col("url").alias("src_url"), F.col("fetched_at").alias("page_at"), F.explode("next_hrefs").alias("href")
     ).select(
@@ -104,22 +108,22 @@ def filter_domains(links: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def distinct_requests(detail_links: DataFrame) -> DataFrame:
+def distinct_requests(detail_links: DataFrame, *also: str) -> DataFrame:
     """Each detail URL once per crawl: first occurrence by the page's fetch time, then pos
-    (ties: smaller page URL), with the count of all occurrences.
+    (ties: smaller page URL), with the count of all occurrences and the columns ``also`` of the first.
 
     ``min_by`` is a partial aggregate, so the shuffle carries one row per URL and map
     task, not every occurrence.
     """
     order = F.struct(F.col("page_at"), F.col("pos"), F.col("src_url"))
     return detail_links.groupBy("source", "crawl_id", F.col("dst_url").alias("url")).agg(
-        F.min_by(F.struct("src_url", "pos"), order).alias("first"),
+        F.min_by(F.struct("src_url", "pos", *also), order).alias("first"),
         F.count(F.lit(1)).alias("n_links"),
     ).select(
         "source", "crawl_id", "url",
         F.col("first.src_url").alias("first_page_url"),
         F.col("first.pos").alias("first_pos"),
-        "n_links",
+        "n_links", *(f"first.{name}" for name in also),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from huurlens.functions.text import ustrip
 from huurlens.operators import pages as page_ops
+from huurlens.operators.components import connected_components
 from huurlens.plans.catalog import all_sites
 from huurlens.plans.store import _distinct_requests
 from huurlens.session import cut_lineage, work_dir
@@ -260,45 +261,34 @@ def link_reachability(spark: SparkSession, base: str) -> DataFrame:
 
 def _norm_street(c: Column) -> Column:
     s = F.lower(F.coalesce(c, F.lit("")))
-    s = F.regexp_replace(s, r"^(tweede|2e) ", "2e ")
+    s = F.regexp_replace(s, r"^\s*(tweede|2e) ", "2e ")
+    s = F.regexp_replace(s, r"str(\.|\s*$)", "straat")
     return F.regexp_replace(s, r"[^a-z0-9]", "")
 
 
-def listing_identity(spark: SparkSession, base: str) -> DataFrame:
-    """Groups listing records into homes: records sharing a normalised zipcode and number,
-    or a normalised street, number and city, belong to one home (connected components
-    by alternating min-label passes over the two keys, until no label changes)."""
-    rows = all_sites(spark, base).listings.select("source", "crawl_id", "id", "zipcode", "street", "streetnr", "city")
+def home_ids(records: DataFrame) -> DataFrame:
+    """Which home each record is about: ``source``, ``id``, ``home_id`` and ``address_key``.
+
+    ``records`` has ``source``, ``id``, ``crawl_id`` and the address.  Those that share a normalised zipcode and number,
+    or street, number and last word of the city, belong to one home, also through others.  Only addresses are
+    linked, not records, so a home with very many of them is a few rows.
+    """
     latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("crawl_id", c)))[c].alias(c) for c in ("zipcode", "street", "streetnr", "city")]
-    listing = rows.groupBy("source", "id").agg(*latest)
+    listing = records.groupBy("source", "id").agg(*latest)
     number = F.lower(F.regexp_replace(F.coalesce(F.col("streetnr"), F.lit("")), r"(?U)\s", ""))
-    zip_key = F.when(
-        (F.col("zipcode").isNotNull()) & (number != ""),
-        F.concat_ws("|", F.upper(F.regexp_replace("zipcode", r"(?U)\s", "")), number),
-    )
-    street_key = F.when(
-        (_norm_street(F.col("street")) != "") & (number != "") & F.col("city").isNotNull(),
-        F.concat_ws("|", _norm_street(F.col("street")), number, F.lower(ustrip(F.col("city")))),
-    )
-    keyed = listing.select(
-        "source", "id", zip_key.alias("ka"), street_key.alias("kb"),
-        F.concat_ws("|", "source", "id").alias("label"),
-    )
-    keyed = cut_lineage(keyed, "identity")
-    while True:
-        before = keyed.select("source", "id", F.col("label").alias("_old"))
-        # Min-label passes as grouped aggregates (partial per task) joined back, so a
-        # key shared by very many records is never gathered in one window partition.
-        for key in ("ka", "kb"):
-            best = keyed.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("label").alias("_m"))
-            keyed = keyed.join(best, key, "left").withColumn(
-                "label", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label")))
-            ).drop("_m")
-        keyed = cut_lineage(keyed, "identity")
-        changed = keyed.join(before, ["source", "id"]).where(F.col("label") != F.col("_old"))
-        if changed.isEmpty():
-            break
-    return keyed.select(
-        "source", "id", F.sha2(F.col("label"), 256).substr(1, 16).alias("home_id"),
-        F.col("ka").alias("address_key"),
-    )
+    zipcode = F.upper(F.regexp_replace("zipcode", r"(?U)\s", ""))
+    city = F.regexp_extract(F.lower(ustrip(F.col("city"))), r"(?U)(\S+)$", 1)
+    street = _norm_street(F.col("street"))
+    keyed = cut_lineage(listing.select(
+        "source", "id", F.when((zipcode != "") & (number != ""), F.concat_ws("|", zipcode, number)).alias("by_zipcode"),
+        F.when((street != "") & (number != "") & (city != ""), F.concat_ws("|", street, number, city)).alias("by_street")), "identity")
+    homes = connected_components(keyed.select("by_zipcode", "by_street"))
+    address = F.coalesce("by_zipcode", "by_street")
+    home = F.coalesce("component", address, F.concat_ws("|", F.lit("record"), "source", "id"))
+    return keyed.join(homes, address == F.col("node"), "left").select(
+        "source", "id", F.sha2(home, 256).substr(1, 16).alias("home_id"), F.col("by_zipcode").alias("address_key"))
+
+
+def listing_identity(spark: SparkSession, base: str) -> DataFrame:
+    """Groups the listings of all sites and crawls into homes by their address."""
+    return home_ids(all_sites(spark, base).listings.select("source", "crawl_id", "id", "zipcode", "street", "streetnr", "city"))
