@@ -2,9 +2,9 @@
 
 Keys and tokens are random characters, ordinary tokens are not.  Each long token's encoding
 is inferred (hex, letters, base 32, 36 or 64) and its characters tested for uniform frequency, for runs,
-for serial correlation and for the letters that words are made of.  The false discovery rate is controlled among tokens of similar
-length and equal encoding: those for which randomness is rejected are ordinary text, the
-rest are reported as random.
+for serial correlation and for the letters that words are made of.  Among tokens of similar length
+and equal encoding, those for which randomness is rejected are ordinary text.  The rest are reported
+as random, as far as ordinary tokens are estimated to stay a small share of what is reported.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ ALPHABETS = {
 SHORTEST = 20  # characters of a token that is tested
 #: How common the letters a to z are in Western European text, per thousand.
 COMMON = (80, 15, 28, 42, 150, 15, 20, 35, 72, 5, 12, 45, 28, 80, 55, 20, 5, 68, 68, 72, 40, 15, 15, 3, 8, 8)
-RATE = 0.05  # false discovery rate at which randomness is rejected
+RATE = 0.05  # false discovery rate: of rejected randomness, and of ordinary tokens among those reported
+UPPER_HALF = 2  # last tenth of a decade of p-values above one half
 
 
 def _tail(z: Column) -> Column:
@@ -72,11 +73,16 @@ def _wordiness() -> Column:
     return total / F.sqrt(F.greatest(F.length(letters), F.lit(1)))
 
 
+def _smallest_of(tests: int, p: Column) -> Column:
+    """Chance that the smallest of so many p-values is at most ``p``; written so that tiny ones keep their digits."""
+    return -F.expm1(tests * F.log1p(-F.least(p, F.lit(1 - 1e-15))))
+
+
 def measure_randomness(tokens: DataFrame) -> DataFrame:
     """Add ``encoding`` and ``p``, the chance that random characters look as uneven as these.
 
-    ``p`` is the smallest p-value of the battery times the number of its tests.  Hex digits hold
-    too few letters to be told from words by them.
+    ``p`` is that of the smallest p-value of the battery, given the number of its tests, so that it
+    is spread evenly for random tokens.  Hex digits hold too few letters to be told from words by them.
     """
     coded = tokens.withColumn("plain", _ungrouped()).withColumn("encoding", _encoding()).withColumn("wordy", _wordiness())
     plain = F.when(F.col("encoding") == "hex", F.lower("plain")).otherwise(F.translate("plain", "-_", "+/"))
@@ -93,24 +99,33 @@ def measure_randomness(tokens: DataFrame) -> DataFrame:
     runs = (F.col("runs") - (n + 1) / 2) / F.sqrt((n - 1) / 4)
     serial = F.col("lagged") / ((k * k - 1) / 12) / F.sqrt(n - 1)
     smallest = F.least(_tail(uneven), 2 * _tail(F.abs(runs)), 2 * _tail(F.abs(serial)))
-    battery = F.when(F.col("encoding") == "hex", 3 * smallest).otherwise(4 * F.least(smallest, _tail(F.col("wordy"))))
+    both = F.least(smallest, _tail(F.col("wordy")), F.lit(1.0))
+    battery = F.when(F.col("encoding") == "hex", _smallest_of(3, F.least(smallest, F.lit(1.0)))).otherwise(_smallest_of(4, both))
     p = F.greatest(F.least(battery, F.lit(1.0)), F.lit(1e-30))
     return coded.select(*tokens.columns, "encoding", p.alias("p"))
 
 
 def keep_random(tested: DataFrame, rate: float = RATE) -> DataFrame:
-    """Tokens for which randomness is not rejected at this false discovery rate.
-
-    The step-up rule runs among tokens of one encoding whose lengths share a power of two, on
-    counts of p-values per tenth of a decade, so its cost does not grow with the tokens.
+    """Tokens that are taken for random, at this false discovery rate on both sides.
+
+    Families are tokens of one encoding whose lengths share a power of two.  The step-up rule
+    first rejects randomness for the tokens that are surely ordinary.  Where these abound, some look
+    random by chance, so the reported tokens end at the smallest p-value down to which ordinary ones
+    are at most ``rate`` of them: random tokens have evenly spread p-values, so twice the tokens
+    above one half tells how many there are, and what goes beyond is ordinary.  Both rules work on
+    counts of p-values per tenth of a decade, so their cost does not grow with the tokens.
     """
     graded = tested.withColumn("class", F.floor(F.log2(F.length("match")))).withColumn("grade", F.floor(-10 * F.log10("p")))
     counts = graded.groupBy("encoding", "class", "grade").agg(F.count("*").alias("n"))
     family = Window.partitionBy("encoding", "class")
-    at_most = F.sum("n").over(family.orderBy(F.col("grade").desc()))
+    at_most, at_least = (F.sum("n").over(family.orderBy(order)) for order in (F.col("grade").desc(), F.col("grade")))
     rejects = F.pow(F.lit(10.0), -F.col("grade") / 10) * F.sum("n").over(family) <= rate * at_most
-    cut = counts.withColumn("rejects", rejects).groupBy("encoding", "class").agg(F.min(F.when(F.col("rejects"), F.col("grade"))).alias("cut"))
-    return graded.join(cut, ["encoding", "class"]).where("cut is null or grade < cut").select(tested.columns)
+    above = F.coalesce(F.sum(F.when(F.col("grade") <= UPPER_HALF, F.col("n"))).over(family), F.lit(0))
+    random = (above + 1) / (1 - 10 ** (-(UPPER_HALF + 1) / 10))  # one more, as in estimates that must not fall short
+    ordinary = at_least - random * (1 - F.pow(F.lit(10.0), -(F.col("grade") + 1) / 10))
+    cut = counts.withColumn("rejects", rejects).withColumn("pure", ordinary <= rate * at_least).groupBy("encoding", "class").agg(
+        F.min(F.when(F.col("rejects"), F.col("grade"))).alias("cut"), F.max(F.when(F.col("pure"), F.col("grade"))).alias("last"))
+    return graded.join(cut, ["encoding", "class"]).where("(cut is null or grade < cut) and grade <= last").select(tested.columns)
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
