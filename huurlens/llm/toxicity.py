@@ -24,6 +24,7 @@ SAMPLE = 2_500  # documents of each label to learn from
 EPOCHS = 120
 BIAS = -9.0  # log-odds of a sentence without telling words; a thousand of them still make no toxic document
 LONG = 100  # sentences from which a text's length no longer adds to its score
+STEMS = (4, 5, 6, 7)  # letters of the beginnings that inflected forms share
 SPARSITY = 1e-4  # pull of rare or useless weights towards zero
 TOXIC = 0.7  # score from which a document is toxic
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -36,7 +37,7 @@ def word_features(word: str) -> list[int]:
     """Buckets of a word: itself and its beginnings, so that inflected forms share weight."""
     from xxhash import xxh32_intdigest
 
-    parts = [word + "\n", *(word[:n] for n in (5, 7) if len(word) > n)]
+    parts = [word + "\n", *(word[:n] for n in STEMS if len(word) > n)]
     return [xxh32_intdigest(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
 
 
