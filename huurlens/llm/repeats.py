@@ -9,7 +9,6 @@ across documents, which marks exactly the words inside maximal repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -116,14 +115,15 @@ def find_anchors(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:
-    """``owner`` and ``starts`` of the windows that also start in a document with a smaller id.
+    """``owner``, ``owner_text`` and ``starts`` of the windows that also start in a document with a smaller id.
 
-    ``texts`` has ``doc_id``, ``text`` and ``anchors``; only windows over an anchor are compared.
+    ``texts`` has ``doc_id``, ``text``, its hash ``text_hash`` and ``anchors``; only windows over an
+    anchor are compared.  ``owner_text`` tells texts of the same id apart.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, anchors in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "anchors"))):
+            for doc, text, key, anchors in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "text_hash", "anchors"))):
                 if anchors and doc is not None:
                     runs = rolling(word_hashes(utf8_words(text)), WINDOW)
                     near = np.zeros(len(runs) + BLOCK + 1, np.int32)
@@ -136,13 +136,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
                         order = np.argsort(first, kind="stable")
                         offsets = np.append(0, np.cumsum(np.bincount(first))).astype(np.int32)
                         yield pa.RecordBatch.from_pydict({
-                            "owner": pa.array(np.full(len(span), doc)), "span": pa.array(span),
+                            "owner": pa.array(np.full(len(span), doc)), "owner_text": pa.array(np.full(len(span), key)), "span": pa.array(span),
                             "starts": pa.ListArray.from_arrays(pa.array(offsets), pa.array(start[order]))})
 
-    spans = texts.mapInArrow(windows, "owner long, span long, starts array<int>")
+    spans = texts.mapInArrow(windows, "owner long, owner_text long, span long, starts array<int>")
     first = spans.groupBy(F.col("span").alias("known")).agg(F.min("owner").alias("first"))
     later = spans.join(first, F.col("span") == F.col("known")).where("owner > first")
-    return later.groupBy("owner").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    return later.groupBy("owner", "owner_text").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -153,9 +153,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", "text")
     anchors = find_anchors(rows)
-    anchored = rows.join(anchors, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "anchors")
+    anchored = rows.join(anchors, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "anchors")
     found = repeated_windows(anchored)
-    marked = rows.join(found, F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "starts")
+    own = (F.col("doc_id") == F.col("owner")) & (F.xxhash64("text") == F.col("owner_text"))
+    marked = rows.join(found, own, "left").select("doc_id", "text", "starts")
 
     def cut(batch: pa.RecordBatch) -> dict:
         sizes, removed, kept = [], [], []
@@ -171,8 +172,3 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return {"doc_id": batch.column("doc_id"), "n_words": sizes, "n_removed": removed, "kept": kept}
 
     return map_batches(marked, cut, "doc_id long, n_words long, n_removed long, kept string")
-
-
-def digest(text: str) -> str:
-    """Lower-case hex SHA-256 of a text's UTF-8 bytes."""
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
