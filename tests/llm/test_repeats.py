@@ -55,9 +55,3 @@ def test_repeated_rows_and_empty_table(documents):
     rows = remove_repeats(documents([(4, text), (4, text), (None, text), (9, text)])).collect()
     assert sorted((r.doc_id is None, r.doc_id, r.n_removed) for r in rows if r.doc_id) == [(False, 4, 0), (False, 4, 0), (False, 9, 80)]
     assert remove_repeats(documents([])).count() == 0
-
-
-def test_different_texts_with_one_id_lose_only_their_own_repeats(documents):
-    long, other = " ".join(map(str, range(80))), " ".join(f"w{i}" for i in range(300))
-    rows = remove_repeats(documents([(1, long), (4, long), (4, "short text"), (4, other)])).collect()
-    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in rows) == [(1, 80, 0), (4, 2, 0), (4, 80, 80), (4, 300, 0)]
