@@ -110,3 +110,21 @@ def test_tag_with_unpaired_quote_ends_at_next_bracket():
 def test_unclosed_comment_and_tail():
     assert parse_html("<b>a</b> tail <!-- never <i>closed</i>").text() == "a tail "
     assert parse_html("<b>a</b> 1 < 2 &amp; 3").text() == "a 1 < 2 & 3"
+
+
+def test_plain_pages_and_others_give_the_same_fields():
+    body = (
+        '<!DOCTYPE html><main><h1 class="title">Kade 1</h1><div class="price">&euro; 900</div><div class="kenmerken"><ul>'
+        '<li><span>Inhoud</span>12<li><span>Borg</span>5</ul></div><script>var a = "</p>";</script>'
+        '<div class="description"><p>een<p>twee<br/>drie</div></main>'
+    )
+    page = read_page(body, "li")
+    assert page["pairs"] == [{"label": "Inhoud", "value": "12"}, {"label": "Borg", "value": "5"}]
+    assert page["price_text"] == "€ 900" and page["paragraphs"] == ["een", "tweedrie"]
+    for other in ("<!-- <p> -->", "<!-- a > b -->", '<img alt="a > b">', "<img alt='<p>'>"):  # read tag by tag
+        assert read_page(other + body, "li") == page
+
+
+def test_only_the_named_fields_are_read():
+    body = '<h1 class="title">Kade 1</h1><div class="price">900</div>'
+    assert read_page(body, "li", fields=["price_text", "is_detail"]) == {"price_text": "900", "is_detail": True}
