@@ -67,3 +67,19 @@ def test_compact_store_gives_back_every_response(spark):
         compact.check_compact(responses, captures, bodies.withColumn("body", F.upper("body")))
     with pytest.raises(ValueError, match="captures differ"):
         compact.check_compact(responses, captures.withColumn("url", F.lit("other")), bodies)
+
+
+def test_fill_rates_read_the_pages_once(spark):
+    from huurlens.plans.details import fill_rates
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "source string, fetched_at timestamp, pairs array<struct<label string, value string>>"
+    pages = spark.sql("select 'a' source, timestamp'2024-01-05' fetched_at, array(struct('Borg' label, '5' value)) pairs")
+    assert [r.n_filled for r in fill_rates(pages.mapInArrow(count, schema)).collect()] == [1]
+    assert read.value == 1
