@@ -49,5 +49,5 @@ def search(documents: DataFrame, queries: Sequence[str], best: int = BEST) -> Da
 
 def description_search(spark: SparkSession, base: str, queries: Sequence[str] = QUERIES) -> DataFrame:
     """Homes whose latest description fits each query best."""
-    pages = detail_pages(spark, base).where("has_description")
+    pages = detail_pages(spark, base, fields=["has_description", "paragraphs"]).where("has_description")
     return search(pages.select("url", F.struct("fetched_at", "response_id").alias("version"), description_text("paragraphs").alias("text")), queries)
