@@ -83,3 +83,11 @@ def test_fill_rates_read_the_pages_once(spark):
     pages = spark.sql("select 'a' source, timestamp'2024-01-05' fetched_at, array(struct('Borg' label, '5' value)) pairs")
     assert [r.n_filled for r in fill_rates(pages.mapInArrow(count, schema)).collect()] == [1]
     assert read.value == 1
+
+
+def test_listings_and_rejects_share_one_walk(spark, sf_small):
+    from huurlens.plans.sites import html_site_job
+
+    out = html_site_job(spark, sf_small, ["grachtzicht"])
+    for rows in (out.listings, out.rejects):
+        assert "UnionLoop" not in rows._jdf.queryExecution().optimizedPlan().toString()
