@@ -122,6 +122,19 @@ def test_one_index_site_job(spark, tmp_path):
     assert [(r.url, r.reasons) for r in rejects] == [(f"{host}/woning/n/", ["missing title"])]
 
 
+def test_listings_with_some_columns_equal_the_whole_ones(spark, sf_small):
+    from huurlens.plans.catalog import site_job
+    from huurlens.plans.profiles import unused_fields
+
+    assert unused_fields(["id", "price"]) == {"address", "pairs", "gallery", "paragraphs", "lat_text", "lon_text"}
+    sites = ["heidehuis", "waddenhuur"]
+    whole = site_job(spark, sf_small, sites).listings.collect()
+    assert {r.source for r in whole} == set(sites)
+    for columns in (["crawl_id", "id", "price"], ["crawl_id", "id", "city", "furnishedstate"]):
+        some = site_job(spark, sf_small, sites, columns=columns).listings.collect()
+        assert sorted(map(repr, map(tuple, some))) == sorted(repr(tuple(r[c] for c in columns)) for r in whole)
+
+
 def test_page_captured_twice_counts_each_link_once_per_capture(spark):
     from huurlens.operators.pages import distinct_requests
 
