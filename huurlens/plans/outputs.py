@@ -68,4 +68,5 @@ def upsert_published_listings(spark: SparkSession, base: str, table: str | None
         path = work_dir(spark, "published")
         read_table(spark, base, "published_listings").write.parquet(path)
     crawls = read_table(spark, base, "crawls")
-    return sinks.merge_into(spark, path, all_sites(spark, base).listings, crawls)
+    columns = ["source", "crawl_id", "id", "url", "title", "street", "streetnr", "zipcode", "city", "price", "livingsurface", "rooms", "photos"]
+    return sinks.merge_into(spark, path, all_sites(spark, base).only(*columns).listings, crawls)
