@@ -59,7 +59,7 @@ def repeat_offer_index(prices: DataFrame) -> DataFrame:
 def rent_index(spark: SparkSession, base: str) -> DataFrame:
     """Monthly rent index over the offers of all sites and portals; homes are told by their address."""
     columns = ["source", "id", "crawl_id", "zipcode", "street", "streetnr", "city", "price", "at"]
-    listed = listings_with_start(spark, base).withColumn("at", F.col("started_at")).select(columns)
+    listed = listings_with_start(spark, base, "zipcode", "street", "streetnr", "city", "price").withColumn("at", F.col("started_at")).select(columns)
     portals = read_table(spark, base, "portal_listings").dropDuplicates(["record_id"]).select(
         F.col("portal").alias("source"), F.col("record_id").cast("string").alias("id"), F.lit(None).cast("string").alias("crawl_id"),
         "zipcode", "street", F.col("house_number").alias("streetnr"), "city", "price", F.col("listed_at").alias("at"))
